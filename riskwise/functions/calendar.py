@@ -115,3 +115,68 @@ def cyclical_columns(parts: dict[str, Column]) -> dict[str, Column]:
         out[f"{prefix}_sin"] = F.sin(angle)
         out[f"{prefix}_cos"] = F.cos(angle)
     return out
+
+
+# Reference SQL (DuckDB) of the row-wise features over distinct purchases.
+_ROWS_SQL = "WITH t AS (SELECT DISTINCT txn_id, signup_time, purchase_time FROM fraud_txn) "
+
+CALENDAR_PARTS_SQL = _ROWS_SQL + """
+SELECT txn_id, CAST(hour(purchase_time) AS INT) AS hour_of_day,
+       CAST(isodow(purchase_time) - 1 AS INT) AS day_of_week,
+       dayname(purchase_time) AS day_of_week_name, CAST(month(purchase_time) AS INT) AS month,
+       CAST(year(purchase_time) AS INT) AS year, CAST(day(purchase_time) AS INT) AS day_of_month,
+       CAST(weekofyear(purchase_time) AS INT) AS week_of_year
+FROM t"""
+
+TIME_FLAGS_SQL = _ROWS_SQL + """
+SELECT txn_id,
+       CASE WHEN isodow(purchase_time) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour(purchase_time) BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS is_business_hours,
+       CASE WHEN hour(purchase_time) >= 22 OR hour(purchase_time) <= 6 THEN 1 ELSE 0 END
+         AS is_night_hours
+FROM t"""
+
+TIME_OF_DAY_BAND_SQL = _ROWS_SQL + """
+SELECT txn_id, CASE WHEN hour(purchase_time) <= 6 THEN 'Night'
+                    WHEN hour(purchase_time) <= 12 THEN 'Morning'
+                    WHEN hour(purchase_time) <= 18 THEN 'Afternoon'
+                    WHEN hour(purchase_time) <= 24 THEN 'Evening' END AS time_of_day
+FROM t"""
+
+_SECONDS_SQL = "(date_diff('microsecond', signup_time, purchase_time) / 1000000.0)"
+
+SIGNUP_AGE_SQL = _ROWS_SQL + f"""
+SELECT txn_id, {_SECONDS_SQL} AS time_since_signup_seconds,
+       {_SECONDS_SQL} / 60 AS time_since_signup_minutes,
+       {_SECONDS_SQL} / 60 / 60 AS time_since_signup_hours,
+       {_SECONDS_SQL} / 60 / 60 / 24 AS time_since_signup_days
+FROM t"""
+
+SIGNUP_BAND_SQL = _ROWS_SQL + f"""
+SELECT txn_id, CASE WHEN h >= 0 AND h <= 1 THEN 'Immediate' WHEN h > 1 AND h <= 24 THEN 'Same Day'
+                    WHEN h > 24 AND h <= 168 THEN 'Same Week' WHEN h > 168 THEN 'Long Term' END
+         AS time_since_signup_category
+FROM (SELECT txn_id, {_SECONDS_SQL} / 60 / 60 AS h FROM t)"""
+
+SIGNUP_FLAGS_SQL = _ROWS_SQL + f"""
+SELECT txn_id, CASE WHEN h <= 1 THEN 1 ELSE 0 END AS is_immediate_transaction,
+       CASE WHEN h <= 24 THEN 1 ELSE 0 END AS is_same_day_transaction
+FROM (SELECT txn_id, {_SECONDS_SQL} / 60 / 60 AS h FROM t)"""
+
+CYCLICAL_ENCODING_SQL = _ROWS_SQL + """
+SELECT txn_id,
+  sin(2 * pi() * hour(purchase_time) / 24) AS hour_sin, cos(2 * pi() * hour(purchase_time) / 24) AS hour_cos,
+  sin(2 * pi() * (isodow(purchase_time) - 1) / 7) AS day_of_week_sin,
+  cos(2 * pi() * (isodow(purchase_time) - 1) / 7) AS day_of_week_cos,
+  sin(2 * pi() * month(purchase_time) / 12) AS month_sin, cos(2 * pi() * month(purchase_time) / 12) AS month_cos,
+  sin(2 * pi() * day(purchase_time) / 31) AS day_of_month_sin,
+  cos(2 * pi() * day(purchase_time) / 31) AS day_of_month_cos,
+  sin(2 * pi() * weekofyear(purchase_time) / 53) AS week_of_year_sin,
+  cos(2 * pi() * weekofyear(purchase_time) / 53) AS week_of_year_cos
+FROM t"""
+
+EDA_TIME_PARTS_SQL = _ROWS_SQL + """
+SELECT txn_id, CAST(hour(purchase_time) AS INT) AS hour_of_day, dayname(purchase_time) AS day_of_week,
+       CAST(day(purchase_time) AS INT) AS day_of_month, CAST(month(purchase_time) AS INT) AS month,
+       CAST(year(purchase_time) AS INT) AS year
+FROM t"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwise.functions import calendar as C
 from riskwise.operators import reports as R
+from riskwise.operators import user_features as U
 from riskwise.operators.cleaning import drop_missing as _drop_missing
 from riskwise.operators.cleaning import impute_median as _impute_median
 from riskwise.operators.cleaning import impute_mode as _impute_mode
@@ -105,3 +107,127 @@ def country_fraud_ranking(spark: SparkSession, base: str) -> DataFrame:
     rates = R.rate_by_country(_prepared(spark, base))
     return R.top_k(rates, [F.desc("fraud_rate"), F.asc("country")], 10).select(
         "rank", "country", "total_transactions", "fraud_count", "fraud_rate")
+
+
+# ---------------------------------------------------------------- row features
+
+def _distinct_purchases(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
+    """One row per txn_id (re-deliveries of a txn_id are identical rows)."""
+    return T.purchases_raw(spark, base).select("txn_id", *cols).distinct()
+
+
+def calendar_parts(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["purchase_time"])
+    return df.select("txn_id", *[e.alias(k) for k, e in C.calendar_columns("purchase_time").items()])
+
+
+def time_flags(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["purchase_time"])
+    return df.select("txn_id", *[e.alias(k) for k, e in C.time_flag_columns("purchase_time").items()])
+
+
+def time_of_day_band(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["purchase_time"])
+    return df.select("txn_id", C.time_of_day("purchase_time").alias("time_of_day"))
+
+
+def signup_age(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["signup_time", "purchase_time"])
+    return df.select("txn_id", *[e.alias(k) for k, e in
+                                 C.signup_age_columns("signup_time", "purchase_time").items()])
+
+
+def _signup_hours(df: DataFrame):
+    return C.signup_age_columns("signup_time", "purchase_time")["time_since_signup_hours"]
+
+
+def signup_band(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["signup_time", "purchase_time"])
+    return df.select("txn_id", C.signup_band(_signup_hours(df)).alias("time_since_signup_category"))
+
+
+def signup_flags(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["signup_time", "purchase_time"])
+    return df.select("txn_id", *[e.alias(k) for k, e in
+                                 C.signup_flag_columns(_signup_hours(df)).items()])
+
+
+def cyclical_encoding(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["purchase_time"])
+    parts = C.calendar_columns("purchase_time")
+    return df.select("txn_id", *[e.alias(k) for k, e in C.cyclical_columns(parts).items()])
+
+
+def eda_time_parts(spark: SparkSession, base: str) -> DataFrame:
+    df = _distinct_purchases(spark, base, ["purchase_time"])
+    return df.select("txn_id", *[e.alias(k) for k, e in C.eda_time_columns("purchase_time").items()])
+
+
+def amount_band(spark: SparkSession, base: str) -> DataFrame:
+    df = T.cards_raw(spark, base)
+    return df.select("card_txn_id", "Amount", R.amount_band(F.col("Amount")).alias("amount_category"))
+
+
+# ---------------------------------------------------------------- user features
+
+def _user_features(spark: SparkSession, base: str, country: bool = False) -> DataFrame:
+    rows = _geo_purchases(spark, base) if country else _purchases(spark, base)
+    return U.user_features(rows, country="country" if country else None)
+
+
+def user_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", "user_id", *U.FREQUENCY_COLUMNS)
+
+
+def frequency_band(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", "transaction_frequency_category")
+
+
+def previous_gap(spark: SparkSession, base: str) -> DataFrame:
+    return U.with_previous_gap(_purchases(spark, base)).select("txn_id", *U.GAP_COLUMNS)
+
+
+def gap_stats(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", *U.GAP_STAT_COLUMNS)
+
+
+def velocity_band(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", "transaction_velocity_category")
+
+
+def rapid_burst_flags(spark: SparkSession, base: str) -> DataFrame:
+    return U.with_previous_gap(_purchases(spark, base)).select(
+        "txn_id",
+        F.when(F.col(U.GAP_COLUMNS[1]) <= 1, 1).otherwise(0).cast("int").alias("is_rapid_transaction"),
+        F.when(F.col(U.GAP_COLUMNS[1]) <= 5, 1).otherwise(0).cast("int").alias("is_burst_transaction"))
+
+
+def user_diversity(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base, country=True).select("txn_id", *U.DIVERSITY_COLUMNS)
+
+
+def user_spend(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", *U.SPEND_COLUMNS)
+
+
+def high_value_user(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base).select("txn_id", "is_high_value_user")
+
+
+def multi_identity_flags(spark: SparkSession, base: str) -> DataFrame:
+    return _user_features(spark, base, country=True).select(
+        "txn_id", "is_multi_device_user", "is_multi_country_user", "is_multi_ip_user")
+
+
+def approx_high_value_user(spark: SparkSession, base: str) -> DataFrame:
+    rows = _purchases(spark, base)
+    profile = rows.groupBy("user_id").agg(
+        F.coalesce(F.sum("purchase_value"), F.lit(0.0)).alias("total_purchase_value"),
+        F.count(F.lit(1)).alias("total_transactions"))
+    with_totals = U.join_profile(rows.select("txn_id", "user_id"), profile)
+    return U.approx_high_value_flags(with_totals).select(
+        "txn_id", "total_purchase_value", "is_high_value_user")
+
+
+def amount_ecdf(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_ecdf(_purchases(spark, base))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskwise.functions.ip import ip_to_integer
 from riskwise.operators.ordering import previous_values
+from riskwise.session import cut_lineage
 
 BUCKET_BITS = 16
 UNKNOWN_COUNTRY = "Unknown"
@@ -74,9 +75,9 @@ def attach_country(df: DataFrame, ranges: DataFrame, ip_col: str = "ip_address",
     ``country`` is the winning range's country (NULL when that country is
     NULL), or ``'Unknown'`` when the address is invalid or in no range.
     """
-    lookup = bucketed_intervals(resolve_ranges(ranges)).select(
+    lookup = cut_lineage(bucketed_intervals(resolve_ranges(ranges)).select(
         "_b", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
-        F.col("country").alias("_country"))
+        F.col("country").alias("_country")))
     n_lookup = lookup.count()
     if n_lookup <= broadcast_rows:
         lookup = F.broadcast(lookup)

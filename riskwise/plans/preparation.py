@@ -70,3 +70,53 @@ def cleaning_audit(raw: DataFrame, prepared: DataFrame) -> DataFrame:
         F.col("rows_with_missing").cast("bigint"),
         (F.col("input_rows") - F.col("output_rows")).alias("duplicates_removed"),
         "output_rows", F.col("distinct_countries").cast("bigint"))
+
+
+# Reference SQL: distinct purchases, the input of most purchase reports.
+PURCHASES_CTE_SQL = """p AS (
+  SELECT min(txn_id) AS txn_id, user_id, signup_time, purchase_time, purchase_value, device_id,
+         source, browser, sex, age, ip_address, class
+  FROM fraud_txn
+  GROUP BY user_id, signup_time, purchase_time, purchase_value, device_id, source, browser, sex,
+           age, ip_address, class)"""
+
+# Reference SQL: distinct card transactions.
+CARDS_CTE_SQL = """c AS (
+  SELECT min(card_txn_id) AS card_txn_id, * EXCLUDE (card_txn_id)
+  FROM card_txn GROUP BY ALL)"""
+
+DEDUPE_ROWS_SQL = f"WITH {PURCHASES_CTE_SQL} SELECT * FROM p"
+
+DROP_MISSING_SQL = """
+SELECT * FROM fraud_txn WHERE txn_id IS NOT NULL AND user_id IS NOT NULL AND signup_time IS NOT NULL
+  AND purchase_time IS NOT NULL AND purchase_value IS NOT NULL AND device_id IS NOT NULL
+  AND source IS NOT NULL AND browser IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+  AND ip_address IS NOT NULL AND class IS NOT NULL
+"""
+
+IMPUTE_MEDIAN_SQL = """
+SELECT txn_id, user_id, signup_time, purchase_time,
+       coalesce(purchase_value, (SELECT median(purchase_value) FROM fraud_txn)) AS purchase_value,
+       device_id, source, browser, sex,
+       coalesce(CAST(age AS DOUBLE), (SELECT median(CAST(age AS DOUBLE)) FROM fraud_txn)) AS age,
+       ip_address, class
+FROM fraud_txn
+"""
+
+
+def _mode_sql(col: str) -> str:
+    return (f"(SELECT {col} FROM fraud_txn WHERE {col} IS NOT NULL GROUP BY {col} "
+            f"ORDER BY count(*) DESC, {col} ASC LIMIT 1)")
+
+
+IMPUTE_MODE_SQL = f"""
+SELECT txn_id, user_id, signup_time, purchase_time, purchase_value,
+       coalesce(device_id, {_mode_sql('device_id')}) AS device_id,
+       coalesce(source, {_mode_sql('source')}) AS source,
+       coalesce(browser, {_mode_sql('browser')}) AS browser,
+       coalesce(sex, {_mode_sql('sex')}) AS sex,
+       age,
+       coalesce(ip_address, {_mode_sql('ip_address')}) AS ip_address,
+       class
+FROM fraud_txn
+"""
