@@ -23,6 +23,7 @@ from riskwise.functions.ip import ip_to_integer
 from riskwise.plans import preparation as P
 from riskwise.session import new_output_dir
 from riskwise.sources import tables as T
+from riskwise.sources.schemas import CARD_FEATURES
 
 
 # ---------------------------------------------------------------- preparation
@@ -231,3 +232,118 @@ def approx_high_value_user(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_ecdf(spark: SparkSession, base: str) -> DataFrame:
     return R.amount_ecdf(_purchases(spark, base))
+
+
+# ---------------------------------------------------------------- reports
+
+def class_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return R.class_distribution(_purchases(spark, base))
+
+
+def dataset_totals(spark: SparkSession, base: str) -> DataFrame:
+    return (R.dataset_totals(_purchases(spark, base), "fraud_txn", "class")
+            .unionByName(R.dataset_totals(_cards(spark, base), "card_txn", "Class")))
+
+
+def rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return R.rate_by_hour(_purchases(spark, base))
+
+
+def rate_by_weekday(spark: SparkSession, base: str) -> DataFrame:
+    return R.rate_by_weekday(_purchases(spark, base))
+
+
+def rate_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return R.rate_by_country(_geo_purchases(spark, base))
+
+
+def country_analysis(spark: SparkSession, base: str) -> DataFrame:
+    return R.country_analysis(_geo_purchases(spark, base))
+
+
+def geolocation_summary(spark: SparkSession, base: str) -> DataFrame:
+    return R.geolocation_summary(_geo_purchases(spark, base))
+
+
+def amount_describe(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_describe(_cards(spark, base), "Amount")
+
+
+def rate_by_amount_band(spark: SparkSession, base: str) -> DataFrame:
+    return R.rate_by_amount_band(_cards(spark, base))
+
+
+def amount_stats_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_stats_by_class(_purchases(spark, base))
+
+
+def amount_class_gap(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_class_gap(R.amount_stats_by_class(_purchases(spark, base)))
+
+
+def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_histogram(_purchases(spark, base))
+
+
+def amount_box_stats(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_box_stats(_purchases(spark, base))
+
+
+def amount_density(spark: SparkSession, base: str) -> DataFrame:
+    return R.amount_density(_purchases(spark, base))
+
+
+def target_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return R.target_correlations(_cards(spark, base), CARD_FEATURES, "Class")
+
+
+def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return R.correlation_matrix(_cards(spark, base), [*CARD_FEATURES, "Class"])
+
+
+def high_risk_by_threshold(spark: SparkSession, base: str) -> DataFrame:
+    return R.high_risk_by_threshold(R.country_analysis(_geo_purchases(spark, base)))
+
+
+def high_risk_by_mean(spark: SparkSession, base: str) -> DataFrame:
+    return R.high_risk_by_mean(R.rate_by_country(_geo_purchases(spark, base)))
+
+
+def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
+    return R.dataset_profile(_purchases(spark, base))
+
+
+def insight_findings(spark: SparkSession, base: str) -> DataFrame:
+    return R.insight_findings(_cards(spark, base), CARD_FEATURES)
+
+
+def peak_hours(spark: SparkSession, base: str) -> DataFrame:
+    rates = R.rate_by_hour(_purchases(spark, base))
+    return R.top_k(rates, [F.desc("fraud_rate"), F.asc("hour_of_day")], 3).select(
+        "rank", "hour_of_day", "total_transactions", "fraud_count", "fraud_rate")
+
+
+def peak_days(spark: SparkSession, base: str) -> DataFrame:
+    rates = R.rate_by_weekday(_purchases(spark, base))
+    return R.top_k(rates, [F.desc("fraud_rate"), F.asc("day_order")], 3).select(
+        "rank", "day_of_week", "day_order", "total_transactions", "fraud_count", "fraud_rate")
+
+
+def top_countries_by_volume(spark: SparkSession, base: str) -> DataFrame:
+    a = R.country_analysis(_geo_purchases(spark, base))
+    return R.top_k(a, [F.desc("Total_Transactions"), F.asc("country")], 10).select(
+        "rank", "country", "Total_Transactions", "Fraud_Count", "Fraud_Rate")
+
+
+def top_countries_by_rate(spark: SparkSession, base: str) -> DataFrame:
+    r = R.rate_by_country(_geo_purchases(spark, base))
+    return R.top_k(r, [F.desc("fraud_rate"), F.asc("country")], 10).select(
+        "rank", "country", "total_transactions", "fraud_count", "fraud_rate")
+
+
+def top_correlations(spark: SparkSession, base: str) -> DataFrame:
+    return R.top_correlations(R.target_correlations(_cards(spark, base), CARD_FEATURES, "Class"))
+
+
+def combined_summary(spark: SparkSession, base: str) -> DataFrame:
+    return R.combined_summary(_purchases(spark, base), _cards(spark, base))

@@ -347,3 +347,188 @@ def insight_findings(df: DataFrame, features: list[str], label: str = "Class",
         F.col("r").alias("value"),
         F.when(F.col("r") > 0, "positive").otherwise("negative").alias("level"))
     return imbalance.unionByName(gap).unionByName(corr)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+def _ctes():
+    from riskwise.operators.geo import ip_integer_sql
+    from riskwise.plans.preparation import CARDS_CTE_SQL, PURCHASES_CTE_SQL
+    geo = f"""k AS (SELECT *, {ip_integer_sql()} AS ip_integer FROM p),
+m AS (SELECT k.txn_id, min(r.range_id) AS rid FROM k JOIN ip_country r
+      ON k.ip_integer BETWEEN CAST(floor(r.lower_bound_ip_address) AS BIGINT)
+                          AND r.upper_bound_ip_address GROUP BY k.txn_id),
+pc AS (SELECT k.*, CASE WHEN m.rid IS NULL THEN 'Unknown' ELSE r.country END AS country
+       FROM k LEFT JOIN m ON k.txn_id = m.txn_id LEFT JOIN ip_country r ON r.range_id = m.rid)"""
+    return PURCHASES_CTE_SQL, CARDS_CTE_SQL, geo
+
+
+_P, _C, _GEO = _ctes()
+
+_RATE_BY_COUNTRY = """rc AS (SELECT country, count(*) AS total_transactions,
+        count(*) FILTER (WHERE class = 1) AS fraud_count,
+        count(*) FILTER (WHERE class = 1) * 100.0 / count(*) AS fraud_rate
+      FROM pc WHERE country IS NOT NULL GROUP BY country)"""
+_COUNTRY_ANALYSIS = """ca AS (SELECT country, count(*) AS Total_Transactions,
+        count(*) FILTER (WHERE class = 1) AS Fraud_Count,
+        round_even(count(*) FILTER (WHERE class = 1) / count(*), 4) AS Fraud_Rate
+      FROM pc WHERE country IS NOT NULL GROUP BY country)"""
+_RATE_BY_HOUR = """rh AS (SELECT CAST(hour(purchase_time) AS INT) AS hour_of_day, count(*) AS total_transactions,
+        count(*) FILTER (WHERE class = 1) AS fraud_count,
+        count(*) FILTER (WHERE class = 1) * 100.0 / count(*) AS fraud_rate
+      FROM p WHERE purchase_time IS NOT NULL GROUP BY 1)"""
+_RATE_BY_WEEKDAY = """rw AS (SELECT dayname(purchase_time) AS day_of_week,
+        CAST(isodow(purchase_time) - 1 AS INT) AS day_order, count(*) AS total_transactions,
+        count(*) FILTER (WHERE class = 1) AS fraud_count,
+        count(*) FILTER (WHERE class = 1) * 100.0 / count(*) AS fraud_rate
+      FROM p WHERE purchase_time IS NOT NULL GROUP BY 1, 2)"""
+
+CLASS_DISTRIBUTION_SQL = _with(_P, """cc AS (SELECT class, count(*) AS row_count FROM p GROUP BY class)""") + """
+SELECT class, row_count, row_count * 100.0 / (SELECT sum(row_count) FROM cc) AS percent,
+  CAST((SELECT sum(row_count) FROM cc) AS BIGINT) AS total_rows,
+  (SELECT class FROM cc ORDER BY row_count, class LIMIT 1) AS minority_class,
+  (SELECT class FROM cc ORDER BY row_count DESC, class LIMIT 1) AS majority_class,
+  (SELECT min(row_count) FROM cc) / (SELECT max(row_count) FROM cc) AS imbalance_min_over_max,
+  (SELECT max(row_count) FROM cc) / (SELECT min(row_count) FROM cc) AS imbalance_max_over_min
+FROM cc"""
+
+DATASET_TOTALS_SQL = _with(_P, _C) + """
+SELECT 'fraud_txn' AS dataset, count(*) AS total_records,
+  count(*) FILTER (WHERE class = 1) AS fraud_records, count(*) FILTER (WHERE class = 0) AS non_fraud_records,
+  count(*) FILTER (WHERE class = 1) / count(*) AS fraud_rate FROM p
+UNION ALL
+SELECT 'card_txn', count(*), count(*) FILTER (WHERE Class = 1), count(*) FILTER (WHERE Class = 0),
+  count(*) FILTER (WHERE Class = 1) / count(*) FROM c"""
+
+RATE_BY_HOUR_SQL = _with(_P, _RATE_BY_HOUR) + "SELECT * FROM rh"
+RATE_BY_WEEKDAY_SQL = _with(_P, _RATE_BY_WEEKDAY) + "SELECT * FROM rw"
+RATE_BY_COUNTRY_SQL = _with(_P, _GEO, _RATE_BY_COUNTRY) + \
+    "SELECT *, (SELECT count(*) FROM rc) AS total_countries FROM rc"
+COUNTRY_ANALYSIS_SQL = _with(_P, _GEO, _COUNTRY_ANALYSIS) + "SELECT * FROM ca"
+GEOLOCATION_SUMMARY_SQL = _with(_P, _GEO) + """
+SELECT country, count(*) AS Total_Transactions, count(*) FILTER (WHERE class = 1) AS Fraud_Count,
+  round_even(count(*) FILTER (WHERE class = 1) / count(*), 4) AS Fraud_Rate,
+  round_even(avg(purchase_value), 4) AS Avg_Purchase_Value,
+  round_even(coalesce(sum(purchase_value), 0.0), 4) AS Total_Purchase_Value,
+  count(DISTINCT user_id) AS Unique_Users,
+  round_even(round_even(coalesce(sum(purchase_value), 0.0), 4) / count(*), 2) AS Avg_Transaction_Value
+FROM pc WHERE country IS NOT NULL GROUP BY country"""
+
+AMOUNT_DESCRIBE_SQL = _with(_C) + """
+SELECT count(Amount) AS count, avg(Amount) AS mean, stddev_samp(Amount) AS std, min(Amount) AS min,
+  quantile_cont(Amount, 0.25) AS q25, quantile_cont(Amount, 0.5) AS q50,
+  quantile_cont(Amount, 0.75) AS q75, max(Amount) AS max FROM c"""
+
+RATE_BY_AMOUNT_BAND_SQL = _with(_C, """b AS (SELECT * FROM (VALUES ('Very Low', 0), ('Low', 1),
+    ('Medium', 2), ('High', 3), ('Very High', 4), ('Extreme', 5)) v(amount_category, band_order))""",
+    """cb AS (SELECT CASE WHEN Amount > 0 AND Amount <= 10 THEN 'Very Low'
+      WHEN Amount > 10 AND Amount <= 50 THEN 'Low' WHEN Amount > 50 AND Amount <= 100 THEN 'Medium'
+      WHEN Amount > 100 AND Amount <= 500 THEN 'High' WHEN Amount > 500 AND Amount <= 1000 THEN 'Very High'
+      WHEN Amount > 1000 THEN 'Extreme' END AS amount_category, Class FROM c)""") + """
+SELECT b.amount_category, CAST(b.band_order AS INT) AS band_order,
+  count(cb.Class) AS Total_Transactions, count(cb.Class) FILTER (WHERE cb.Class = 1) AS Fraud_Count,
+  CASE WHEN count(cb.Class) > 0 THEN
+    round_even(count(cb.Class) FILTER (WHERE cb.Class = 1) / count(cb.Class), 4) END AS Fraud_Rate
+FROM b LEFT JOIN cb ON b.amount_category = cb.amount_category GROUP BY 1, 2"""
+
+_AMOUNT_STATS = """s AS (SELECT class, avg(purchase_value) AS mean, quantile_cont(purchase_value, 0.5) AS median,
+    stddev_samp(purchase_value) AS std, min(purchase_value) AS min, max(purchase_value) AS max,
+    quantile_cont(purchase_value, 0.25) AS q25, quantile_cont(purchase_value, 0.75) AS q75
+  FROM p GROUP BY class)"""
+AMOUNT_STATS_BY_CLASS_SQL = _with(_P, _AMOUNT_STATS) + "SELECT * FROM s"
+AMOUNT_CLASS_GAP_SQL = _with(_P, _AMOUNT_STATS) + """
+SELECT max(mean) FILTER (WHERE class = 1) - max(mean) FILTER (WHERE class = 0) AS mean_diff,
+       max(median) FILTER (WHERE class = 1) - max(median) FILTER (WHERE class = 0) AS median_diff FROM s"""
+
+AMOUNT_HISTOGRAM_SQL = _with(_P, """r AS (SELECT class,
+      CASE WHEN min(purchase_value) = max(purchase_value) THEN min(purchase_value) - 0.5 ELSE min(purchase_value) END AS lo,
+      CASE WHEN min(purchase_value) = max(purchase_value) THEN max(purchase_value) + 0.5 ELSE max(purchase_value) END AS hi
+    FROM p WHERE purchase_value IS NOT NULL GROUP BY class)""",
+    """rw AS (SELECT class, lo, (hi - lo) / 50 AS w FROM r)""",
+    """cnt AS (SELECT p.class, least(CAST(floor((purchase_value - lo) / w) AS INT) + 1, 50) AS bin, count(*) AS n
+      FROM p JOIN rw ON p.class = rw.class WHERE purchase_value IS NOT NULL GROUP BY 1, 2)""") + """
+SELECT rw.class, CAST(g.bin AS INT) AS bin, lo + (g.bin - 1) * w AS bin_start, lo + g.bin * w AS bin_end,
+  coalesce(n, 0) AS count
+FROM rw CROSS JOIN range(1, 51) g(bin) LEFT JOIN cnt ON cnt.class = rw.class AND cnt.bin = g.bin"""
+
+AMOUNT_BOX_STATS_SQL = _with(_P, """q AS (SELECT class, quantile_cont(purchase_value, 0.25) AS q1,
+      quantile_cont(purchase_value, 0.5) AS median, quantile_cont(purchase_value, 0.75) AS q3
+    FROM p WHERE purchase_value IS NOT NULL GROUP BY class)""",
+    """wq AS (SELECT p.class, min(purchase_value) FILTER (WHERE purchase_value >= q1 - 1.5 * (q3 - q1)) AS lw,
+      max(purchase_value) FILTER (WHERE purchase_value <= q3 + 1.5 * (q3 - q1)) AS uw
+    FROM p JOIN q ON p.class = q.class GROUP BY p.class)""") + """
+SELECT q.class, q1, median, q3, q3 - q1 AS iqr, lw AS lower_whisker, uw AS upper_whisker,
+  (SELECT count(*) FROM p WHERE p.class = q.class AND (purchase_value < lw OR purchase_value > uw)) AS outlier_count
+FROM q JOIN wq ON q.class = wq.class"""
+
+AMOUNT_DENSITY_SQL = _with(_P, """st AS (SELECT class, count(purchase_value) AS n, stddev_samp(purchase_value) AS s,
+      min(purchase_value) AS mn, max(purchase_value) AS mx
+    FROM p WHERE purchase_value IS NOT NULL GROUP BY class HAVING count(DISTINCT purchase_value) >= 2)""",
+    """g AS (SELECT class, n, s * pow(n, -0.2) AS h, k AS point, mn + k * (mx - mn) / 99 AS amount
+    FROM st CROSS JOIN range(0, 100) t(k))""") + """
+SELECT g.class, CAST(point AS INT) AS point, amount,
+  sum(exp(-((amount - purchase_value) / h) * ((amount - purchase_value) / h) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN p ON p.class = g.class AND p.purchase_value IS NOT NULL GROUP BY g.class, point, amount, n, h"""
+
+
+def _corr_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 THEN "
+            f"regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END")
+
+
+def _card_cols():
+    from riskwise.sources.schemas import CARD_FEATURES
+    return CARD_FEATURES
+
+
+TARGET_CORRELATIONS_SQL = _with(_C) + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS column, {_corr_sql(x, 'Class')} AS r FROM c" for x in _card_cols())
+
+_ALL = [*_card_cols(), "Class"]
+CORRELATION_MATRIX_SQL = _with(_C) + "\nUNION ALL\n".join(
+    f"SELECT '{_ALL[i]}' AS a, '{_ALL[j]}' AS b, {_corr_sql(_ALL[i], _ALL[j])} AS r FROM c"
+    for i in range(len(_ALL)) for j in range(i))
+
+HIGH_RISK_BY_THRESHOLD_SQL = _with(_P, _GEO, _COUNTRY_ANALYSIS) + "SELECT * FROM ca WHERE Fraud_Rate > 0.10"
+HIGH_RISK_BY_MEAN_SQL = _with(_P, _GEO, _RATE_BY_COUNTRY) + """
+SELECT avg(fraud_rate) AS mean_country_rate,
+  count(*) FILTER (WHERE fraud_rate > (SELECT avg(fraud_rate) FROM rc)) AS high_risk_countries,
+  count(*) AS total_countries FROM rc"""
+
+DATASET_PROFILE_SQL = _with(_P) + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE class = 1) AS fraud_rows,
+  count(*) FILTER (WHERE class = 0) AS legitimate_rows,
+  count(*) FILTER (WHERE class = 1) * 100.0 / count(*) AS fraud_percent,
+  5 AS numeric_columns, 5 AS text_columns, true AS has_time, true AS has_amount, false AS has_geography
+FROM p"""
+
+PEAK_HOURS_SQL = _with(_P, _RATE_BY_HOUR) + """
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, hour_of_day) AS INT) AS rank, * FROM rh
+ORDER BY fraud_rate DESC, hour_of_day LIMIT 3"""
+PEAK_DAYS_SQL = _with(_P, _RATE_BY_WEEKDAY) + """
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, day_order) AS INT) AS rank, * FROM rw
+ORDER BY fraud_rate DESC, day_order LIMIT 3"""
+TOP_COUNTRIES_BY_VOLUME_SQL = _with(_P, _GEO, _COUNTRY_ANALYSIS) + """
+SELECT CAST(row_number() OVER (ORDER BY Total_Transactions DESC, country) AS INT) AS rank, * FROM ca
+ORDER BY Total_Transactions DESC, country LIMIT 10"""
+TOP_COUNTRIES_BY_RATE_SQL = _with(_P, _GEO, _RATE_BY_COUNTRY) + """
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, country) AS INT) AS rank, * FROM rc
+ORDER BY fraud_rate DESC, country LIMIT 10"""
+
+COMBINED_SUMMARY_SQL = _with(_P, _C) + """
+SELECT (SELECT count(*) FROM p) + (SELECT count(*) FROM c) AS total_records,
+  (SELECT count(*) FROM p WHERE class = 1) + (SELECT count(*) FROM c WHERE Class = 1) AS total_fraud,
+  ((SELECT count(*) FROM p WHERE class = 1) + (SELECT count(*) FROM c WHERE Class = 1))
+    / ((SELECT count(*) FROM p) + (SELECT count(*) FROM c)) AS overall_fraud_rate,
+  (SELECT count(*) FROM p WHERE class = 1) / (SELECT count(*) FROM p) AS fraud_txn_rate,
+  (SELECT count(*) FROM c WHERE Class = 1) / (SELECT count(*) FROM c) AS card_txn_rate"""
+
+AMOUNT_ECDF_SQL = _with(_P, """v AS (SELECT class, purchase_value, count(*) AS n FROM p
+    WHERE purchase_value IS NOT NULL GROUP BY 1, 2)""") + """
+SELECT class, purchase_value,
+  sum(n) OVER (PARTITION BY class ORDER BY purchase_value) / sum(n) OVER (PARTITION BY class) AS cumulative_share
+FROM v"""
