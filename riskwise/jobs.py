@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwise.functions import calendar as C
+from riskwise.operators import attributions as A
+from riskwise.operators import encoding as E
+from riskwise.operators import metrics as M
 from riskwise.operators import reports as R
+from riskwise.operators import sampling as S
 from riskwise.operators import user_features as U
 from riskwise.operators.cleaning import drop_missing as _drop_missing
 from riskwise.operators.cleaning import impute_median as _impute_median
@@ -347,3 +351,118 @@ def top_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def combined_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.combined_summary(_purchases(spark, base), _cards(spark, base))
+
+
+# ---------------------------------------------------------------- sampling and encoding
+
+def seeded_sample(spark: SparkSession, base: str) -> DataFrame:
+    return S.seeded_sample(_purchases(spark, base), 500, "txn_id", 42).select("txn_id", "class")
+
+
+def balanced_explain_sample(spark: SparkSession, base: str) -> DataFrame:
+    return S.balanced_explain_sample(_purchases(spark, base), 500).select("txn_id", "class")
+
+
+def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    return S.stratified_split(_purchases(spark, base).select("txn_id", "class")).select(
+        "txn_id", "class", "split")
+
+
+def random_undersample(spark: SparkSession, base: str) -> DataFrame:
+    return S.random_undersample(_purchases(spark, base).select("txn_id", "class")).select(
+        "txn_id", "class")
+
+
+def balanced_weights(spark: SparkSession, base: str) -> DataFrame:
+    return S.balanced_weights(_purchases(spark, base).select("txn_id", "class")).select(
+        "txn_id", "class", "weight")
+
+
+def feature_typing(spark: SparkSession, base: str) -> DataFrame:
+    return E.feature_typing(_purchases(spark, base))
+
+
+def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    cards = _cards(spark, base)
+    return E.standard_scale(cards, E.fit_standard_scale(cards, CARD_FEATURES))
+
+
+def one_hot(spark: SparkSession, base: str) -> DataFrame:
+    rows = _purchases(spark, base)
+    levels = E.fit_one_hot(rows, ["source", "browser", "sex"])
+    return E.one_hot_long(rows, levels, "txn_id")
+
+
+def label_encode(spark: SparkSession, base: str) -> DataFrame:
+    rows = _purchases(spark, base).select("txn_id", "device_id", "ip_address")
+    cols = ["device_id", "ip_address"]
+    vocab = E.fit_label_vocabulary(rows, cols)
+    return E.label_encode(rows, vocab, cols).select("txn_id", "device_id_code", "ip_address_code")
+
+
+# ---------------------------------------------------------------- deployed-model metrics
+
+def _labelled_scores(spark: SparkSession, base: str) -> DataFrame:
+    return M.labelled_scores(T.score_log(spark, base), T.purchases_raw(spark, base))
+
+
+def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return M.confusion_matrix(_labelled_scores(spark, base))
+
+
+def f1_score(spark: SparkSession, base: str) -> DataFrame:
+    return M.f1_from_counts(M.confusion_matrix(_labelled_scores(spark, base))).select(
+        "model_name", "f1")
+
+
+def pr_curve(spark: SparkSession, base: str) -> DataFrame:
+    return M.pr_curve(_labelled_scores(spark, base)).select(
+        "model_name", "threshold", "precision", "recall")
+
+
+def average_precision(spark: SparkSession, base: str) -> DataFrame:
+    return M.average_precision(M.pr_curve(_labelled_scores(spark, base)))
+
+
+def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    scored = _labelled_scores(spark, base)
+    board = M.leaderboard(M.confusion_matrix(scored), M.average_precision(M.pr_curve(scored)))
+    return board.select("model_name", "rank", "is_best", "average_precision", "f1",
+                        "tn", "fp", "fn", "tp")
+
+
+# ---------------------------------------------------------------- attribution reports
+
+def _attributions(spark: SparkSession, base: str) -> DataFrame:
+    return A.attributions_with_model(T.score_attribution(spark, base), T.score_log(spark, base))
+
+
+def attribution_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return A.attribution_ranking(_attributions(spark, base))
+
+
+def row_contributions(spark: SparkSession, base: str) -> DataFrame:
+    return A.row_contributions(_attributions(spark, base))
+
+
+def attribution_waterfall(spark: SparkSession, base: str) -> DataFrame:
+    return A.attribution_waterfall(_attributions(spark, base))
+
+
+def attribution_dependence(spark: SparkSession, base: str, feature: str = "purchase_value") -> DataFrame:
+    return A.attribution_dependence(_attributions(spark, base), feature)
+
+
+def attribution_distribution(spark: SparkSession, base: str) -> DataFrame:
+    attr = _attributions(spark, base)
+    return A.attribution_distribution(attr, A.attribution_ranking(attr))
+
+
+def _score_labels(spark: SparkSession, base: str) -> DataFrame:
+    lines = T.score_log(spark, base).select("score_id", "txn_id").distinct()
+    labels = T.purchases_raw(spark, base).select("txn_id", "class").distinct()
+    return lines.join(labels, "txn_id").select("score_id", "class")
+
+
+def top_fraud_reasons(spark: SparkSession, base: str) -> DataFrame:
+    return A.top_fraud_reasons(_attributions(spark, base), _score_labels(spark, base))
