@@ -16,7 +16,10 @@ from riskwise.operators import attributions as A
 from riskwise.operators import encoding as E
 from riskwise.operators import metrics as M
 from riskwise.operators import reports as R
+from riskwise.operators import models as ML
+from riskwise.operators import resampling as RS
 from riskwise.operators import sampling as S
+from riskwise.operators import shapley as SH
 from riskwise.operators import user_features as U
 from riskwise.operators.cleaning import drop_missing as _drop_missing
 from riskwise.operators.cleaning import impute_median as _impute_median
@@ -25,6 +28,7 @@ from riskwise.operators.cleaning import numeric_matrix as _numeric_matrix
 from riskwise.operators.geo import attach_country
 from riskwise.functions.ip import ip_to_integer
 from riskwise.plans import preparation as P
+from riskwise.plans import training as TR
 from riskwise.session import new_output_dir
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
@@ -466,3 +470,79 @@ def _score_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def top_fraud_reasons(spark: SparkSession, base: str) -> DataFrame:
     return A.top_fraud_reasons(_attributions(spark, base), _score_labels(spark, base))
+
+
+# ---------------------------------------------------------------- card models
+
+def _card_split(spark: SparkSession, base: str) -> DataFrame:
+    return TR.card_split(_prepared_cards(spark, base))
+
+
+def _card_model(spark: SparkSession, base: str, kind: str):
+    split = _card_split(spark, base)
+    return split, TR.card_model(spark, split, kind, (base,))
+
+
+def train_logistic(spark: SparkSession, base: str) -> DataFrame:
+    _, model = _card_model(spark, base, ML.LOGISTIC)
+    return spark.createDataFrame(ML.logistic_coefficients(model), "feature string, coefficient double")
+
+
+def train_forest(spark: SparkSession, base: str) -> DataFrame:
+    _, model = _card_model(spark, base, ML.FOREST)
+    return spark.createDataFrame(ML.forest_importances(model), "feature string, importance double")
+
+
+def score_rows(spark: SparkSession, base: str) -> DataFrame:
+    split = _card_split(spark, base)
+    test = split.where(F.col("split") == "test")
+    parts = []
+    for kind in (ML.LOGISTIC, ML.FOREST):
+        model = TR.card_model(spark, split, kind, (base,))
+        parts.append(model.score(test, ["card_txn_id", "Class"]).select(
+            "card_txn_id", F.lit(kind).alias("model"), F.col("Class").alias("label"),
+            "prediction", "score"))
+    return parts[0].unionByName(parts[1])
+
+
+def tree_attributions(spark: SparkSession, base: str) -> DataFrame:
+    split, model = _card_model(spark, base, ML.FOREST)
+    trees = SH.forest_paths(spark, model.classifier())
+    test = model.prepare(split.where(F.col("split") == "test"))
+    out = SH.tree_attributions(test, "card_txn_id", CARD_FEATURES, trees)
+    return out.withColumnRenamed("row_id", "card_txn_id")
+
+
+def kernel_attributions(spark: SparkSession, base: str) -> DataFrame:
+    import numpy as np
+    split, model = _card_model(spark, base, ML.LOGISTIC)
+    lr = model.classifier()
+    predict = SH.logistic_predictor(lr.coefficients.toArray(), float(lr.intercept))
+    train = model.prepare(split.where(F.col("split") == "train"))
+    background = S.seeded_sample(train, 100, "card_txn_id", 42).select(*CARD_FEATURES).collect()
+    bg = np.array([[float(v) for v in r] for r in background])
+    test = model.prepare(split.where(F.col("split") == "test"))
+    out = SH.kernel_attributions(test, "card_txn_id", CARD_FEATURES, bg, predict)
+    return out.withColumnRenamed("row_id", "card_txn_id")
+
+
+# ---------------------------------------------------------------- card rebalancing
+
+def _card_vectors(spark: SparkSession, base: str) -> DataFrame:
+    return TR.card_vectors(_cards(spark, base))
+
+
+def smote(spark: SparkSession, base: str) -> DataFrame:
+    return TR.vectors_to_cards(RS.smote(_card_vectors(spark, base), "Class"))
+
+
+def adasyn(spark: SparkSession, base: str) -> DataFrame:
+    return TR.vectors_to_cards(RS.adasyn(_card_vectors(spark, base), "Class"))
+
+
+def smote_enn(spark: SparkSession, base: str) -> DataFrame:
+    return TR.vectors_to_cards(RS.smote_enn(_card_vectors(spark, base), "Class"))
+
+
+def smote_tomek(spark: SparkSession, base: str) -> DataFrame:
+    return TR.vectors_to_cards(RS.smote_tomek(_card_vectors(spark, base), "Class"))
