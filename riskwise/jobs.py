@@ -28,7 +28,11 @@ from riskwise.operators.cleaning import numeric_matrix as _numeric_matrix
 from riskwise.operators.geo import attach_country
 from riskwise.functions.ip import ip_to_integer
 from riskwise.plans import preparation as P
+from riskwise.plans import explanation as XR
+from riskwise.plans import features as FE
+from riskwise.plans import reports as PR
 from riskwise.plans import training as TR
+from riskwise.sources import sinks as SK
 from riskwise.session import new_output_dir
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
@@ -546,3 +550,122 @@ def smote_enn(spark: SparkSession, base: str) -> DataFrame:
 
 def smote_tomek(spark: SparkSession, base: str) -> DataFrame:
     return TR.vectors_to_cards(RS.smote_tomek(_card_vectors(spark, base), "Class"))
+
+
+# ---------------------------------------------------------------- composite reports and sinks
+
+def cross_dataset_report(spark: SparkSession, base: str) -> DataFrame:
+    purchases, cards = _prepared(spark, base), _prepared_cards(spark, base)
+    _write_report_tables(spark, purchases, cards)
+    return PR.cross_dataset_report(purchases, cards)
+
+
+def _write_report_tables(spark: SparkSession, purchases: DataFrame, cards: DataFrame) -> DataFrame:
+    prefix = new_output_dir(spark, "fraud_report") + "/report"
+    return SK.write_reports(spark, prefix, {
+        "_geolocation_summary": R.geolocation_summary(purchases),
+        "_country_analysis": R.country_analysis(purchases),
+        "_summary": R.combined_summary(purchases, cards),
+    })
+
+
+def report_sink(spark: SparkSession, base: str) -> DataFrame:
+    return _write_report_tables(spark, _prepared(spark, base), _prepared_cards(spark, base))
+
+
+def eda_report(spark: SparkSession, base: str) -> DataFrame:
+    return PR.eda_report(_prepared(spark, base))
+
+
+def csv_sink(spark: SparkSession, base: str) -> DataFrame:
+    prepared = _prepared(spark, base)
+    path = new_output_dir(spark, "prepared_csv")
+    SK.write_csv(prepared, path)
+    return SK.read_csv(spark, path, prepared.schema)
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    cards = T.cards_raw(spark, base)
+    return (cards.where(F.col("Amount").isNotNull()).groupBy("Class")
+            .agg(F.percentile_approx("Amount", [0.25, 0.5, 0.75], 10_000).alias("_q"))
+            .select(F.col("Class").cast("int"), F.col("_q")[0].alias("q25"),
+                    F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
+
+
+def approx_smote_neighbors(spark: SparkSession, base: str) -> DataFrame:
+    return TR.vectors_to_cards(RS.smote(_card_vectors(spark, base), "Class", approximate=True))
+
+
+# ---------------------------------------------------------------- purchase training
+
+def _engineered(spark: SparkSession, base: str) -> DataFrame:
+    """Engineered purchases, stored once per call."""
+    engineered = FE.engineer_features(_prepared(spark, base))
+    out = new_output_dir(spark, "engineered_purchases")
+    engineered.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def train_and_select(spark: SparkSession, base: str) -> DataFrame:
+    return TR.train_and_select(spark, _engineered(spark, base)).results
+
+
+def model_save_load(spark: SparkSession, base: str) -> DataFrame:
+    sel = TR.train_and_select(spark, _engineered(spark, base))
+    test = spark.read.parquet(sel.test_path)
+    before = sel.best.score(test, ["txn_id"])
+    other = spark.newSession()
+    reloaded = ML.FraudModel.load(other, sel.best_path)
+    after = reloaded.score(other.read.parquet(sel.test_path), ["txn_id"])
+    out = after.select("txn_id", F.lit(reloaded.name).alias("model"), "prediction", "score")
+    mismatched = (out.join(before.select("txn_id", F.col("score").alias("_before")), "txn_id")
+                  .where(~F.col("score").eqNullSafe(F.col("_before"))).limit(1).count())
+    if mismatched:
+        raise RuntimeError("the reloaded model scores differently from the saved one")
+    return out
+
+
+def build_training_set(spark: SparkSession, base: str) -> DataFrame:
+    ts = TR.build_training_set(spark, _engineered(spark, base))
+    return ts.report
+
+
+def training_set_sink(spark: SparkSession, base: str) -> DataFrame:
+    ts = TR.build_training_set(spark, _engineered(spark, base))
+    state = {"numeric": ts.encoder.numeric, "scale": ts.encoder.scale,
+             "categorical": ts.encoder.categorical, "levels": ts.encoder.levels,
+             "high_cardinality": ts.encoder.high_cardinality}
+    path = new_output_dir(spark, "training_set")
+    if ts.encoder.vocabulary is not None:
+        ts.encoder.vocabulary.write.parquet(f"{path}/vocabulary")
+    return SK.write_training_set(spark, path, ts.train, ts.balanced, ts.test,
+                                 ts.encoder.feature_names(), state, ts.report)
+
+
+def encode_features(spark: SparkSession, base: str) -> DataFrame:
+    engineered = _engineered(spark, base)
+    split = S.stratified_split(engineered, "class", "txn_id", 0.2, 42)
+    train = split.where(F.col("split") == "train")
+    encoder = E.FeatureEncoder.fit(train, E.feature_typing(train.drop("split")))
+    return encoder.transform(split, ["txn_id", "class", "split"])
+
+
+def transformation_report(spark: SparkSession, base: str) -> DataFrame:
+    rows = _purchases(spark, base)
+    split = S.stratified_split(rows, "class", "txn_id", 0.2, 42)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    numeric = ["purchase_value", "age"]
+    filled = _impute_median(train, numeric)
+    vec = filled.select(F.col("txn_id").alias("id"),
+                        F.array(*[F.col(c) for c in numeric]).alias("vec"), "class")
+    balanced = RS.smote(vec, "class")
+    return TR.transformation_report(train, balanced, test)
+
+
+# ---------------------------------------------------------------- explanation report
+
+def explanation_report(spark: SparkSession, base: str) -> DataFrame:
+    attr = _attributions(spark, base)
+    out = new_output_dir(spark, "explanations")
+    return XR.explanation_report(spark, attr, _score_labels(spark, base), out)

@@ -97,10 +97,9 @@ def train_and_select(spark: SparkSession, engineered: DataFrame) -> Selection:
         ap = M.average_precision(M.pr_curve(scored, model="model"), model="model")
         results.append(M.f1_from_counts(cm).join(ap, "model", "left"))
     table = results[0].unionByName(results[1])
-    board = M.leaderboard(table.drop("f1"), table.select("model", "average_precision"),
+    board = M.leaderboard(table.select("model", "tn", "fp", "fn", "tp"),
+                          table.select("model", "average_precision"),
                           model="model", order_hint=ML.MODEL_ORDER)
-    board = board.drop("average_precision").join(
-        table.select("model", "average_precision"), "model")
     rows = board.collect()
     best_kind = next(r["model"] for r in rows if r["is_best"])
     best_path = new_output_dir(spark, "best_model")
