@@ -30,9 +30,11 @@ from riskwise.functions.ip import ip_to_integer
 from riskwise.plans import preparation as P
 from riskwise.plans import explanation as XR
 from riskwise.plans import features as FE
+from riskwise.plans import refresh as RF
 from riskwise.plans import reports as PR
 from riskwise.plans import training as TR
 from riskwise.sources import sinks as SK
+from riskwise.streaming import enrich as ST
 from riskwise.session import new_output_dir
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
@@ -669,3 +671,34 @@ def explanation_report(spark: SparkSession, base: str) -> DataFrame:
     attr = _attributions(spark, base)
     out = new_output_dir(spark, "explanations")
     return XR.explanation_report(spark, attr, _score_labels(spark, base), out)
+
+
+# ---------------------------------------------------------------- end to end and streams
+
+def refresh_with_resume(spark: SparkSession, base: str) -> DataFrame:
+    return RF.refresh(spark, base)
+
+
+def stream_enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "enriched_stream")
+    q = ST.start_enrichment(spark, T.table_path(base, "fraud_txn"), T.ip_ranges(spark, base),
+                            f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_score_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Train a row-feature model on the stored purchases, then score the
+    purchase stream with the saved model."""
+    rows = ST.row_level_features(attach_country(_purchases(spark, base), T.ip_ranges(spark, base)))
+    features = ["purchase_value", "age", "hour_of_day", "day_of_week", "month", "day_of_month",
+                "is_weekend", "is_business_hours", "is_night_hours", "time_since_signup_hours",
+                "is_immediate_transaction", "is_same_day_transaction"]
+    model = ML.train(rows, features, "class", ML.LOGISTIC)
+    out = new_output_dir(spark, "scored_stream")
+    model.save(f"{out}/model")
+    saved = ML.FraudModel.load(spark, f"{out}/model")
+    q = ST.start_scoring(spark, T.table_path(base, "fraud_txn"), T.ip_ranges(spark, base), saved,
+                         f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
