@@ -532,3 +532,37 @@ AMOUNT_ECDF_SQL = _with(_P, """v AS (SELECT class, purchase_value, count(*) AS n
 SELECT class, purchase_value,
   sum(n) OVER (PARTITION BY class ORDER BY purchase_value) / sum(n) OVER (PARTITION BY class) AS cumulative_share
 FROM v"""
+
+
+def _more_sql():
+    from riskwise.plans.preparation import PREPARED_CTE_SQL
+    flagship = f"""WITH {PREPARED_CTE_SQL},
+rc AS (SELECT country, count(*) AS total_transactions, count(*) FILTER (WHERE class = 1) AS fraud_count,
+        count(*) FILTER (WHERE class = 1) * 100.0 / count(*) AS fraud_rate
+      FROM prepared WHERE country IS NOT NULL GROUP BY country)
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, country) AS INT) AS rank, country,
+  total_transactions, fraud_count, fraud_rate FROM rc ORDER BY fraud_rate DESC, country LIMIT 10"""
+    band = """SELECT card_txn_id, Amount, CASE WHEN Amount > 0 AND Amount <= 10 THEN 'Very Low'
+      WHEN Amount > 10 AND Amount <= 50 THEN 'Low' WHEN Amount > 50 AND Amount <= 100 THEN 'Medium'
+      WHEN Amount > 100 AND Amount <= 500 THEN 'High' WHEN Amount > 500 AND Amount <= 1000 THEN 'Very High'
+      WHEN Amount > 1000 THEN 'Extreme' END AS amount_category FROM card_txn"""
+    tc = "tc AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS column, {_corr_sql(x, 'Class')} AS r FROM c" for x in _card_cols()) + ")"
+    top = _with(_C, tc) + """
+SELECT 'top' AS side, CAST(row_number() OVER (ORDER BY r DESC, "column") AS INT) AS rank, "column", r
+FROM tc WHERE r IS NOT NULL QUALIFY rank <= 10
+UNION ALL
+SELECT 'bottom', CAST(row_number() OVER (ORDER BY r ASC, "column") AS INT) AS rank, "column", r
+FROM tc WHERE r IS NOT NULL QUALIFY rank <= 10"""
+    findings = _with(_C, tc) + """,
+im AS (SELECT min(n) / max(n) AS v FROM (SELECT count(*) AS n FROM c GROUP BY Class)),
+gp AS (SELECT avg(Amount) FILTER (WHERE Class = 1) - avg(Amount) FILTER (WHERE Class = 0) AS v FROM c)
+SELECT 'imbalance' AS finding, 'Class' AS subject, v AS value,
+  CASE WHEN v < 0.1 THEN 'severe' WHEN v < 0.3 THEN 'moderate' ELSE 'balanced' END AS level FROM im
+UNION ALL SELECT 'amount_gap', 'Amount', v, CASE WHEN v > 0 THEN 'higher' WHEN v < 0 THEN 'lower' ELSE 'equal' END FROM gp
+UNION ALL SELECT 'strong_correlation', "column", r, CASE WHEN r > 0 THEN 'positive' ELSE 'negative' END
+FROM tc WHERE abs(r) > 0.3"""
+    return flagship, band, top, findings
+
+
+COUNTRY_FRAUD_RANKING_SQL, AMOUNT_BAND_SQL, TOP_CORRELATIONS_SQL, INSIGHT_FINDINGS_SQL = _more_sql()

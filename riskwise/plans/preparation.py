@@ -120,3 +120,56 @@ SELECT txn_id, user_id, signup_time, purchase_time, purchase_value,
        class
 FROM fraud_txn
 """
+
+
+def _prepared_sql() -> str:
+    from riskwise.operators.geo import ip_integer_sql
+    modes = {c: _mode_sql(c) for c in PURCHASE_MODE_COLUMNS}
+    return f"""med AS (SELECT median(purchase_value) AS pv, median(CAST(age AS DOUBLE)) AS ag FROM fraud_txn),
+f AS (SELECT txn_id, user_id, coalesce(signup_time, {modes['signup_time']}) AS signup_time,
+        coalesce(purchase_time, {modes['purchase_time']}) AS purchase_time,
+        coalesce(purchase_value, (SELECT pv FROM med)) AS purchase_value,
+        coalesce(device_id, {modes['device_id']}) AS device_id,
+        coalesce(source, {modes['source']}) AS source, coalesce(browser, {modes['browser']}) AS browser,
+        coalesce(sex, {modes['sex']}) AS sex, coalesce(CAST(age AS DOUBLE), (SELECT ag FROM med)) AS age,
+        coalesce(ip_address, {modes['ip_address']}) AS ip_address, class FROM fraud_txn),
+d AS (SELECT min(txn_id) AS txn_id, user_id, signup_time, purchase_time, purchase_value, device_id, source,
+        browser, sex, age, ip_address, class FROM f
+      GROUP BY user_id, signup_time, purchase_time, purchase_value, device_id, source, browser, sex, age,
+        ip_address, class),
+dk AS (SELECT *, {ip_integer_sql()} AS ip_integer FROM d),
+dm AS (SELECT dk.txn_id, min(r.range_id) AS rid FROM dk JOIN ip_country r
+       ON dk.ip_integer BETWEEN CAST(floor(r.lower_bound_ip_address) AS BIGINT) AND r.upper_bound_ip_address
+       GROUP BY dk.txn_id),
+prepared AS (SELECT dk.*, CASE WHEN dm.rid IS NULL THEN 'Unknown' ELSE r.country END AS country
+       FROM dk LEFT JOIN dm ON dk.txn_id = dm.txn_id LEFT JOIN ip_country r ON r.range_id = dm.rid)"""
+
+
+# Reference SQL: the prepared purchase table as a CTE named ``prepared``.
+PREPARED_CTE_SQL = _prepared_sql()
+
+PREPARE_TRANSACTIONS_SQL = f"WITH {PREPARED_CTE_SQL} SELECT * FROM prepared"
+
+CLEANING_AUDIT_SQL = f"""WITH {PREPARED_CTE_SQL},
+raw AS (SELECT (txn_id IS NULL)::INT + (user_id IS NULL)::INT + (signup_time IS NULL)::INT
+        + (purchase_time IS NULL)::INT + (purchase_value IS NULL)::INT + (device_id IS NULL)::INT
+        + (source IS NULL)::INT + (browser IS NULL)::INT + (sex IS NULL)::INT + (age IS NULL)::INT
+        + (ip_address IS NULL)::INT + (class IS NULL)::INT AS m FROM fraud_txn)
+SELECT (SELECT count(*) FROM raw) AS input_rows, (SELECT sum(m) FROM raw)::BIGINT AS missing_cells,
+  (SELECT count(*) FROM raw WHERE m > 0) AS rows_with_missing,
+  (SELECT count(*) FROM raw) - (SELECT count(*) FROM prepared) AS duplicates_removed,
+  (SELECT count(*) FROM prepared) AS output_rows,
+  (SELECT count(DISTINCT country) FROM prepared) AS distinct_countries"""
+
+
+def _card_fill_sql(medians_from: str) -> str:
+    from riskwise.sources.schemas import CARD_FEATURES
+    meds = ", ".join(f"median({c}) AS m_{c}" for c in CARD_FEATURES)
+    fills = ", ".join(f"coalesce({c}, (SELECT m_{c} FROM cm)) AS {c}" for c in CARD_FEATURES)
+    return f"cm AS (SELECT {meds} FROM {medians_from}), cf AS (SELECT card_txn_id, {fills}, Class FROM card_txn)"
+
+
+PREPARE_CARDS_SQL = f"""WITH {_card_fill_sql('card_txn')}
+SELECT min(card_txn_id) AS card_txn_id, * EXCLUDE (card_txn_id) FROM cf GROUP BY ALL"""
+
+NUMERIC_MATRIX_SQL = f"WITH {_card_fill_sql('card_txn')} SELECT * FROM cf"

@@ -91,3 +91,39 @@ def start_scoring(spark: SparkSession, source: str, ranges: DataFrame, model, si
 def _scoring_input(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
     distinct = purchases.dropDuplicates(["txn_id"])
     return row_level_features(attach_country(distinct, ranges))
+
+
+def _enrich_sql() -> str:
+    from riskwise.operators.geo import ip_integer_sql
+    sec = "(date_diff('microsecond', signup_time, purchase_time) / 1000000.0)"
+    return f"""
+WITH t AS (SELECT DISTINCT * FROM fraud_txn),
+k AS (SELECT *, {ip_integer_sql()} AS ip_integer FROM t),
+m AS (SELECT k.txn_id, min(r.range_id) AS rid FROM k JOIN ip_country r
+      ON k.ip_integer BETWEEN CAST(floor(r.lower_bound_ip_address) AS BIGINT) AND r.upper_bound_ip_address
+      GROUP BY k.txn_id),
+g AS (SELECT k.*, CASE WHEN m.rid IS NULL THEN 'Unknown' ELSE r.country END AS country
+      FROM k LEFT JOIN m ON k.txn_id = m.txn_id LEFT JOIN ip_country r ON r.range_id = m.rid)
+SELECT txn_id, user_id, class, ip_integer, country,
+  CAST(hour(purchase_time) AS INT) AS hour_of_day, CAST(isodow(purchase_time) - 1 AS INT) AS day_of_week,
+  dayname(purchase_time) AS day_of_week_name, CAST(month(purchase_time) AS INT) AS month,
+  CAST(year(purchase_time) AS INT) AS year, CAST(day(purchase_time) AS INT) AS day_of_month,
+  CAST(weekofyear(purchase_time) AS INT) AS week_of_year,
+  CASE WHEN isodow(purchase_time) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
+  CASE WHEN hour(purchase_time) BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS is_business_hours,
+  CASE WHEN hour(purchase_time) >= 22 OR hour(purchase_time) <= 6 THEN 1 ELSE 0 END AS is_night_hours,
+  CASE WHEN hour(purchase_time) <= 6 THEN 'Night' WHEN hour(purchase_time) <= 12 THEN 'Morning'
+       WHEN hour(purchase_time) <= 18 THEN 'Afternoon' WHEN hour(purchase_time) <= 24 THEN 'Evening' END AS time_of_day,
+  {sec} AS time_since_signup_seconds, {sec} / 60 AS time_since_signup_minutes,
+  {sec} / 60 / 60 AS time_since_signup_hours, {sec} / 60 / 60 / 24 AS time_since_signup_days,
+  CASE WHEN {sec} / 3600 >= 0 AND {sec} / 60 / 60 <= 1 THEN 'Immediate'
+       WHEN {sec} / 60 / 60 > 1 AND {sec} / 60 / 60 <= 24 THEN 'Same Day'
+       WHEN {sec} / 60 / 60 > 24 AND {sec} / 60 / 60 <= 168 THEN 'Same Week'
+       WHEN {sec} / 60 / 60 > 168 THEN 'Long Term' END AS time_since_signup_category,
+  CASE WHEN {sec} / 60 / 60 <= 1 THEN 1 ELSE 0 END AS is_immediate_transaction,
+  CASE WHEN {sec} / 60 / 60 <= 24 THEN 1 ELSE 0 END AS is_same_day_transaction
+FROM g"""
+
+
+# Reference SQL: the drained stream equals this batch result.
+STREAM_ENRICH_TRANSACTIONS_SQL = _enrich_sql()
