@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from riskwise.functions.sql import ident, literal, stack
 from riskwise.operators.quantiles import exact_median_values
 
 MISSING_STRATEGIES = ("drop", "impute")
@@ -36,9 +37,10 @@ def impute_median(df: DataFrame, columns: list[str] | None = None,
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     medians = medians if medians is not None else fit_medians(df, columns)
-    fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))
-             for c in columns}
-    return df.withColumns(fills)
+    filled = set(columns)
+    exprs = [f"coalesce(CAST({ident(c)} AS DOUBLE), CAST({literal(medians[c])} AS DOUBLE)) AS {ident(c)}"
+             if c in filled else ident(c) for c in df.columns]
+    return df.selectExpr(*exprs)
 
 
 def fit_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
@@ -59,9 +61,8 @@ def fit_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     for group, cast in ((text, "string"), (times, "timestamp_ntz"), (other, "double")):
         if not group:
             continue
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("_col"), F.col(c).cast(cast).alias("_v")) for c in group
-        ])).alias("_e")).select("_e._col", "_e._v").where(F.col("_v").isNotNull())
+        long = df.selectExpr(stack([(c, f"CAST({ident(c)} AS {cast})") for c in group],
+                                   ("_col", "_v"))).where("_v IS NOT NULL")
         counts = long.groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_n"))
         top = counts.groupBy("_col").agg(F.max("_n").alias("_top"))
         best = (counts.join(F.broadcast(top), "_col")

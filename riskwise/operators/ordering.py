@@ -2,7 +2,8 @@
 
 A window ``partitionBy(g).orderBy(o)`` sends every row of a group to one task,
 so a single account or class holding a third of the rows would run in one task.
-These helpers instead range-partition on ``(g, o)``: Spark samples the sort key
+When a size check shows that the largest group fits one task, the helpers use
+that plain window.  Otherwise they range-partition on ``(g, o)``: Spark samples the sort key
 and cuts it into ``n`` balanced, ordered slices, so a large group spans many
 tasks.  Each task scans its slice in order (Arrow batches through pandas), and
 a small per-slice summary (at most one row per slice and group) carries running
@@ -22,7 +23,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from riskwise.session import shuffle_partitions
+from riskwise.session import cut_lineage, shuffle_partitions
+
+ROWS_PER_TASK_CONF = "riskwise.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+
+def rows_per_task(spark) -> int:
+    """Largest group one task may hold; larger groups take the sliced path."""
+    return int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    """Rows in the largest group (a partially aggregated count)."""
+    if not group_cols:
+        return df.count()
+    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def _fits_one_task(df: DataFrame, group_cols: list[str]) -> bool:
+    return largest_group(df, group_cols) <= rows_per_task(df.sparkSession)
 
 _PID = "_slice"
 _SEQ = "_seq"
@@ -136,8 +157,15 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order: list[Column | str],
     ``small_groups`` the per-slice summary, bounded by slices + groups rows,
     is broadcast.
     """
+    if _fits_one_task(df, group_cols):
+        # every group fits one task: a plain running-sum window
+        w = Window.partitionBy(*group_cols).orderBy(*[_sort_column(o) for o in order]) \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(*df.columns, *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).alias(name)
+                                        for c, name in sums.items()])
     local = {c: f"_local_{c}" for c in sums}
-    scanned = _scan(df, group_cols, order, list(sums), [], local, num_partitions)
+    # stored once: the per-slice totals and the rows must see the same slices
+    scanned = cut_lineage(_scan(df, group_cols, order, list(sums), [], local, num_partitions))
     totals = (scanned.groupBy(_PID, *group_cols)
               .agg(*[F.max_by(F.col(local[c]), F.col(_SEQ)).alias(f"_tot_{c}") for c in sums]))
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
@@ -159,8 +187,12 @@ def previous_values(df: DataFrame, group_cols: list[str], order: list[Column | s
                     values: dict[str, str], num_partitions: int | None = None) -> DataFrame:
     """Add ``values[c]`` = column ``c`` of the previous row of the same group in
     ``order`` (NULL on a group's first row).  ``order`` must be total."""
+    if _fits_one_task(df, group_cols):
+        # every group fits one task: a plain lag window
+        w = Window.partitionBy(*group_cols).orderBy(*[_sort_column(o) for o in order])
+        return df.select(*df.columns, *[F.lag(c).over(w).alias(name) for c, name in values.items()])
     local = {c: f"_prev_{c}" for c in values}
-    scanned = _scan(df, group_cols, order, [], list(values), local, num_partitions)
+    scanned = cut_lineage(_scan(df, group_cols, order, [], list(values), local, num_partitions))
     # last row of every non-empty slice: at most one row per slice
     last = (scanned.groupBy(_PID)
             .agg(F.max_by(F.struct(*[F.col(g) for g in group_cols],

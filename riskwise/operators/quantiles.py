@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskwise.functions.sql import ident, stack
 from riskwise.operators.ordering import prefix_sums
+from riskwise.session import cut_lineage
 
 
 def value_counts_with_ranks(df: DataFrame, value: str, group_cols: list[str] | None = None,
@@ -31,6 +33,21 @@ def value_counts_with_ranks(df: DataFrame, value: str, group_cols: list[str] | N
     return prefix_sums(counts, group_cols, [value], {"_c": "_cum"})
 
 
+MAX_DISTINCT_IN_BUFFER_CONF = "riskwise.maxDistinctInBuffer"
+DEFAULT_MAX_DISTINCT_IN_BUFFER = 1_000_000
+
+
+def _distinct_fits_buffer(df: DataFrame, value: str, group_cols: list[str]) -> bool:
+    """Spark's exact ``percentile`` keeps one (value, count) entry per distinct
+    value of a group; allow it only when the largest group's distinct count
+    (HyperLogLog estimate) is below the configured bound."""
+    limit = int(df.sparkSession.conf.get(MAX_DISTINCT_IN_BUFFER_CONF,
+                                         str(DEFAULT_MAX_DISTINCT_IN_BUFFER)))
+    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(value, 0.05).alias("_d"))
+    top = est.agg(F.max("_d")).first()[0] or 0
+    return top * 1.2 <= limit
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     group_cols: list[str] | None = None, weight: str | None = None,
                     few_groups: bool = True) -> DataFrame:
@@ -38,7 +55,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     ``probs`` entry holding that exact quantile of ``value``.  With ``weight``
     each row counts that many times."""
     group_cols = group_cols or []
-    ranked = value_counts_with_ranks(df, value, group_cols, weight)
+    if _distinct_fits_buffer(df.where(F.col(value).isNotNull()), value, group_cols):
+        freq = F.col(weight).cast("bigint") if weight else F.lit(1)
+        q = F.percentile(F.col(value).cast("double"), [float(p) for p in probs.values()], freq)
+        agg = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(q.alias("_qs"))
+        return agg.select(*group_cols, *[F.col("_qs")[i].alias(name)
+                                          for i, name in enumerate(probs)])
+    ranked = cut_lineage(value_counts_with_ranks(df, value, group_cols, weight))
     sizes = ranked.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
     targets = []
     for name, q in probs.items():
@@ -78,9 +101,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
 
 def exact_median_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row with the exact median of each column (NULL when it has no value)."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_x")) for c in columns
-    ])).alias("_e")).select("_e._col", "_e._x")
+    long = df.selectExpr(stack([(c, f"CAST({ident(c)} AS DOUBLE)") for c in columns], ("_col", "_x")))
     med = exact_quantiles(long, "_x", {"median": 0.5}, ["_col"])
     names = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "_col string"))
     row = names.join(med, "_col", "left").groupBy().pivot("_col", columns).agg(F.first("median"))

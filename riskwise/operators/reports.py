@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwise.functions.bands import right_closed_band
 from riskwise.functions.calendar import calendar_columns
+from riskwise.functions.sql import ident, literal, stack
 from riskwise.operators.quantiles import exact_quantiles
 from riskwise.operators.scalars import attach_scalars
 
@@ -268,29 +271,80 @@ def amount_density(df: DataFrame, amount: str = "purchase_value", label: str = "
                        .alias("density"))
 
 
-def pearson(x: str, y: str) -> Column:
-    """Pearson r over rows where both are non-null; NULL when undefined."""
-    sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+def pearson_sql(x: str, y: str) -> str:
+    """Pearson r over rows where both are non-null; NULL when undefined
+    (a constant column or fewer than two rows), as SQL text."""
+    a, b = ident(x), ident(y)
+    sxx, syy, sxy = f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})", f"regr_sxy({b}, {a})"
+    return f"CASE WHEN {sxx} > 0 AND {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END"
+
+
+def _partial_gram(columns: list[str], means: np.ndarray):
+    """Per partition: the Gram matrix of [x, x^2, m] with x the centred
+    values (0 where missing) and m the non-missing mask, flattened."""
+    d = len(columns)
+
+    def gram(batches):
+        acc = np.zeros((3 * d, 3 * d))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            m = (~np.isnan(x)).astype(float)
+            xc = np.where(m > 0, x - means, 0.0)
+            z = np.hstack([xc, xc * xc, m])
+            acc += z.T @ z
+        flat = acc.reshape(-1)
+        yield pd.DataFrame({"i": np.arange(flat.size, dtype="int64"), "v": flat})
+
+    return gram
+
+
+def pairwise_pearson(df: DataFrame, columns: list[str],
+                     pairs: list[tuple[str, str]]) -> list[tuple[str, str, float | None]]:
+    """Pearson r of each pair over rows where both are non-null (NULL when
+    undefined), from one pass: every partition adds up the Gram matrix of the
+    centred values, squares and missing masks (3d x 3d numbers however many
+    rows), and the small summed matrix gives every pair's sums."""
+    d = len(columns)
+    mrow = df.selectExpr(*[f"avg(CAST({ident(c)} AS DOUBLE)) AS _m{i}" for i, c in enumerate(columns)]).first()
+    means = np.array([mrow[f"_m{i}"] if mrow[f"_m{i}"] is not None else 0.0 for i in range(d)])
+    cast = df.selectExpr(*[f"CAST({ident(c)} AS DOUBLE) AS {ident(c)}" for c in columns])
+    parts = cast.mapInPandas(_partial_gram(columns, means), "i long, v double")
+    sums = parts.groupBy("i").agg(F.sum("v").alias("v")).collect()
+    g = np.zeros(9 * d * d)
+    for r in sums:
+        g[r["i"]] = r["v"]
+    g = g.reshape(3 * d, 3 * d)
+    idx = {c: i for i, c in enumerate(columns)}
+    out = []
+    for a, b in pairs:
+        i, j = idx[a], idx[b]
+        n = g[2 * d + i, 2 * d + j]
+        sa, sb = g[i, 2 * d + j], g[j, 2 * d + i]
+        qa, qb = g[d + i, 2 * d + j], g[d + j, 2 * d + i]
+        pab = g[i, j]
+        r = None
+        if n >= 2:
+            sxx = qa - sa * sa / n
+            syy = qb - sb * sb / n
+            sxy = pab - sa * sb / n
+            if sxx > 0 and syy > 0:
+                r = float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+        out.append((a, b, r))
+    return out
 
 
 def target_correlations(df: DataFrame, columns: list[str], target: str) -> DataFrame:
-    """(column, r) of each column with the target, strongest first."""
-    row = df.agg(*[pearson(c, target).alias(c) for c in columns])
-    long = row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("r")) for c in columns
-    ])).alias("e")).select("e.column", "e.r")
-    return long
+    """(column, r) of each column with the target."""
+    cols = [*columns, target] if target not in columns else list(columns)
+    rows = pairwise_pearson(df, cols, [(c, target) for c in columns])
+    return df.sparkSession.createDataFrame([(a, r) for a, _, r in rows], "column string, r double")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """(a, b, r) for every pair with ``a`` after ``b`` in ``columns``."""
     pairs = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i)]
-    row = df.agg(*[pearson(a, b).alias(f"{a}\u0001{b}") for a, b in pairs])
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.col(f"`{a}\u0001{b}`").cast("double").alias("r")) for a, b in pairs
-    ])).alias("e")).select("e.a", "e.b", "e.r")
+    rows = pairwise_pearson(df, columns, pairs)
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def top_correlations(corr: DataFrame, k: int = 10) -> DataFrame:

@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 
 from riskwise.functions.bands import right_closed_band
 from riskwise.functions.calendar import elapsed_seconds
-from riskwise.operators.ordering import previous_values
+from riskwise.operators.ordering import previous_values, rows_per_task
 from riskwise.operators.quantiles import exact_quantiles
 from riskwise.operators.scalars import attach_scalars
 from riskwise.session import cut_lineage
 
-ROWS_PER_TASK_CONF = "riskwise.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
 MAX_HOT_BROADCAST_ROWS = 2_000_000
 
 # Purchases per day: (upper bound, label), the first band includes 0.
@@ -50,10 +48,6 @@ SPEND_COLUMNS = ["avg_purchase_value", "std_purchase_value", "min_purchase_value
                  "max_purchase_value", "total_purchase_value"]
 
 
-def rows_per_task(spark) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-
-
 def with_previous_gap(df: DataFrame, user: str = "user_id", time: str = "purchase_time",
                       row_id: str = "txn_id") -> DataFrame:
     """Add the gap to the user's previous purchase (ordered by time, NULL

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskwise.functions.sql import ident
 from riskwise.operators import encoding as E
 from riskwise.operators import metrics as M
 from riskwise.operators import models as ML
@@ -31,15 +32,15 @@ _MODEL_CACHE: dict[tuple, str] = {}
 def card_vectors(cards: DataFrame) -> DataFrame:
     """(id, vec, Class) with missing components filled by exact medians."""
     filled = impute_median(cards, CARD_FEATURES, fit_medians(cards, CARD_FEATURES))
-    return filled.select(F.col("card_txn_id").alias("id"),
-                         F.array(*[F.col(c) for c in CARD_FEATURES]).alias("vec"), "Class")
+    return filled.selectExpr("card_txn_id AS id",
+                             "array(" + ", ".join(ident(c) for c in CARD_FEATURES) + ") AS vec", "Class")
 
 
 def vectors_to_cards(df: DataFrame) -> DataFrame:
     """Back to the card layout; synthetic rows get a NULL card_txn_id."""
-    return df.select(F.when(~F.col("synthetic"), F.col("id")).alias("card_txn_id"), "synthetic",
-                     *[F.col("vec")[i].alias(c) for i, c in enumerate(CARD_FEATURES)],
-                     F.col("Class").cast("int"))
+    return df.selectExpr("CASE WHEN NOT synthetic THEN id END AS card_txn_id", "synthetic",
+                         *[f"vec[{i}] AS {ident(c)}" for i, c in enumerate(CARD_FEATURES)],
+                         "CAST(Class AS INT) AS Class")
 
 
 def card_split(cards: DataFrame) -> DataFrame:
@@ -137,12 +138,13 @@ def build_training_set(spark: SparkSession, engineered: DataFrame, method: str =
     medians = fit_medians(enc_train, names)
     enc_train = cut_lineage(impute_median(enc_train, names, medians))
     enc_test = impute_median(enc_test, names, medians)
-    vec = enc_train.select(F.col("txn_id").alias("id"),
-                           F.array(*[F.col(c).cast("double") for c in names]).alias("vec"), "class")
+    vec = enc_train.selectExpr(
+        "txn_id AS id", "array(" + ", ".join(f"CAST({ident(c)} AS DOUBLE)" for c in names) + ") AS vec",
+        "class")
     balanced = rebalance(vec, "class", method, seed)
-    balanced = cut_lineage(balanced.select(
-        F.when(~F.col("synthetic"), F.col("id")).alias("txn_id"), "synthetic",
-        *[F.col("vec")[i].alias(c) for i, c in enumerate(names)], F.col("class").cast("int")))
+    balanced = cut_lineage(balanced.selectExpr(
+        "CASE WHEN NOT synthetic THEN id END AS txn_id", "synthetic",
+        *[f"vec[{i}] AS {ident(c)}" for i, c in enumerate(names)], "CAST(class AS INT) AS class"))
     report = transformation_report(enc_train, balanced, enc_test)
     return TrainingSet(enc_train, balanced, enc_test, encoder, report)
 

@@ -65,8 +65,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder so later stages re-read it
-    instead of recomputing (and so lost executors do not replay the lineage)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and return the stored table, so later stages (and retries after a lost
+    executor) re-read it instead of replaying the lineage.  One write job; the
+    re-read prunes columns and pushes filters like any Parquet scan."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
