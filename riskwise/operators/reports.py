@@ -27,6 +27,16 @@ AMOUNT_BANDS = [(10, "Very Low"), (50, "Low"), (100, "Medium"), (500, "High"),
                 (1000, "Very High"), (None, "Extreme")]
 
 
+def round_half_even(x: Column, digits: int) -> Column:
+    """Round the double's actual value half-to-even at ``digits`` decimals.
+
+    ``bround`` on a double rounds its shortest decimal text, so 33.49625
+    (stored as slightly more) would round down as a tie; scaling first rounds
+    the stored value, as NumPy and most SQL engines do."""
+    scale = float(10 ** digits)
+    return F.bround(x * scale, 0) / scale
+
+
 def amount_band(amount: Column) -> Column:
     return right_closed_band(amount, 0, AMOUNT_BANDS)
 
@@ -71,7 +81,7 @@ def country_analysis(df: DataFrame, country: str = "country", label: str = "clas
             .agg(F.count(F.lit(1)).alias("Total_Transactions"),
                  F.count_if(F.col(label) == 1).alias("Fraud_Count"))
             .withColumn("Fraud_Rate",
-                        F.bround(F.col("Fraud_Count") / F.col("Total_Transactions"), 4)))
+                        round_half_even(F.col("Fraud_Count") / F.col("Total_Transactions"), 4)))
 
 
 def geolocation_summary(df: DataFrame, country: str = "country", label: str = "class",
@@ -82,14 +92,14 @@ def geolocation_summary(df: DataFrame, country: str = "country", label: str = "c
               F.count_if(F.col(label) == 1).alias("Fraud_Count"),
               F.avg(amount).alias("_avg"), F.sum(amount).alias("_sum"),
               F.count_distinct(user).alias("Unique_Users")))
-    total = F.bround(F.coalesce(F.col("_sum"), F.lit(0.0)), 4)
+    total = round_half_even(F.coalesce(F.col("_sum"), F.lit(0.0)), 4)
     return g.select(
         "country", "Total_Transactions", "Fraud_Count",
-        F.bround(F.col("Fraud_Count") / F.col("Total_Transactions"), 4).alias("Fraud_Rate"),
-        F.bround(F.col("_avg"), 4).alias("Avg_Purchase_Value"),
+        round_half_even(F.col("Fraud_Count") / F.col("Total_Transactions"), 4).alias("Fraud_Rate"),
+        round_half_even(F.col("_avg"), 4).alias("Avg_Purchase_Value"),
         total.alias("Total_Purchase_Value"),
         F.col("Unique_Users").cast("bigint"),
-        F.bround(total / F.col("Total_Transactions"), 2).alias("Avg_Transaction_Value"))
+        round_half_even(total / F.col("Total_Transactions"), 2).alias("Avg_Transaction_Value"))
 
 
 def high_risk_by_threshold(analysis: DataFrame, threshold: float = 0.10) -> DataFrame:
@@ -178,7 +188,7 @@ def rate_by_amount_band(df: DataFrame, amount: str = "Amount", label: str = "Cla
     f = F.coalesce(F.col("_f"), F.lit(0)).cast("bigint")
     return j.select("amount_category", "band_order", n.alias("Total_Transactions"),
                     f.alias("Fraud_Count"),
-                    F.when(n > 0, F.bround(f / n, 4)).alias("Fraud_Rate"))
+                    F.when(n > 0, round_half_even(f / n, 4)).alias("Fraud_Rate"))
 
 
 def amount_stats_by_class(df: DataFrame, amount: str = "purchase_value",
