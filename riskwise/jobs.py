@@ -185,9 +185,11 @@ def amount_band(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- user features
 
-def _user_features(spark: SparkSession, base: str, country: bool = False) -> DataFrame:
+def _user_features(spark: SparkSession, base: str, country: bool = False, gaps: bool = False,
+                   high_value: bool = False) -> DataFrame:
     rows = _geo_purchases(spark, base) if country else _purchases(spark, base)
-    return U.user_features(rows, country="country" if country else None)
+    return U.user_features(rows, country="country" if country else None, gaps=gaps,
+                           high_value=high_value)
 
 
 def user_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -203,11 +205,11 @@ def previous_gap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gap_stats(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", *U.GAP_STAT_COLUMNS)
+    return _user_features(spark, base, gaps=True).select("txn_id", *U.GAP_STAT_COLUMNS)
 
 
 def velocity_band(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", "transaction_velocity_category")
+    return _user_features(spark, base, gaps=True).select("txn_id", "transaction_velocity_category")
 
 
 def rapid_burst_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -226,7 +228,7 @@ def user_spend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def high_value_user(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", "is_high_value_user")
+    return _user_features(spark, base, high_value=True).select("txn_id", "is_high_value_user")
 
 
 def multi_identity_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -54,24 +54,31 @@ def fit_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
-    text = [c for c in columns if isinstance(types[c], StringType)]
-    times = [c for c in columns if isinstance(types[c], (TimestampNTZType, TimestampType))]
-    other = [c for c in columns if c not in text and c not in times]
-    modes: dict[str, object] = {}
-    for group, cast in ((text, "string"), (times, "timestamp_ntz"), (other, "double")):
-        if not group:
-            continue
-        long = df.selectExpr(stack([(c, f"CAST({ident(c)} AS {cast})") for c in group],
-                                   ("_col", "_v"))).where("_v IS NOT NULL")
-        counts = long.groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.groupBy("_col").agg(F.max("_n").alias("_top"))
-        best = (counts.join(F.broadcast(top), "_col")
-                .where(F.col("_n") == F.col("_top"))
-                .groupBy("_col").agg(F.min("_v").alias("_mode")))
-        for r in best.collect():
-            modes[r["_col"]] = r["_mode"]
-        for c in group:
-            modes.setdefault(c, None)
+    times = {c for c in columns if isinstance(types[c], (TimestampNTZType, TimestampType))}
+    # one stacked pass: text in _s, timestamps in _t, anything else as text of a double
+    cells = []
+    for c in columns:
+        if c in times:
+            cells.append(f"{literal(c)}, CAST(NULL AS STRING), CAST({ident(c)} AS TIMESTAMP_NTZ)")
+        elif isinstance(types[c], StringType):
+            cells.append(f"{literal(c)}, {ident(c)}, CAST(NULL AS TIMESTAMP_NTZ)")
+        else:
+            cells.append(f"{literal(c)}, CAST(CAST({ident(c)} AS DOUBLE) AS STRING), "
+                         "CAST(NULL AS TIMESTAMP_NTZ)")
+    long = df.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (_col, _s, _t)") \
+        .where("_s IS NOT NULL OR _t IS NOT NULL")
+    counts = long.groupBy("_col", "_s", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.groupBy("_col").agg(F.max("_n").alias("_top"))
+    best = (counts.join(F.broadcast(top), "_col")
+            .where(F.col("_n") == F.col("_top"))
+            .groupBy("_col").agg(F.min(F.struct("_s", "_t")).alias("_mode")))
+    modes: dict[str, object] = {c: None for c in columns}
+    for r in best.collect():
+        c = r["_col"]
+        v = r["_mode"]["_t"] if c in times else r["_mode"]["_s"]
+        if c not in times and not isinstance(types[c], StringType) and v is not None:
+            v = float(v)
+        modes[c] = v
     return modes
 
 

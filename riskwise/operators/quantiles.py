@@ -14,6 +14,7 @@ mean of the two middle values.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +56,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     ``probs`` entry holding that exact quantile of ``value``.  With ``weight``
     each row counts that many times."""
     group_cols = group_cols or []
-    if _distinct_fits_buffer(df.where(F.col(value).isNotNull()), value, group_cols):
+    df = df.where(F.col(value).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(df, value, probs, group_cols, weight, few_groups)
+    finally:
+        df.unpersist()
+
+
+def _exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], group_cols: list[str],
+                     weight: str | None, few_groups: bool) -> DataFrame:
+    if _distinct_fits_buffer(df, value, group_cols):
         freq = F.col(weight).cast("bigint") if weight else F.lit(1)
         q = F.percentile(F.col(value).cast("double"), [float(p) for p in probs.values()], freq)
-        agg = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(q.alias("_qs"))
-        return agg.select(*group_cols, *[F.col("_qs")[i].alias(name)
-                                          for i, name in enumerate(probs)])
+        agg = df.groupBy(*group_cols).agg(q.alias("_qs"))
+        return cut_lineage(agg.select(*group_cols, *[F.col("_qs")[i].alias(name)
+                                                      for i, name in enumerate(probs)]))
     ranked = cut_lineage(value_counts_with_ranks(df, value, group_cols, weight))
     sizes = ranked.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
     targets = []
@@ -96,7 +106,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         wide = long.groupBy(*group_cols).pivot("_q", list(probs)).agg(F.first("_v"))
     else:
         wide = long.groupBy().pivot("_q", list(probs)).agg(F.first("_v"))
-    return wide
+    return cut_lineage(wide)
 
 
 def exact_median_values(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +105,12 @@ def select_by_quota(df: DataFrame, group_cols: list[str], id_col: str, seed: int
         out = select_by_quota(df, ["_all"], id_col, seed, quotas, flag)
         return out.drop("_all")
     hashed = df.withColumn(_H, seeded_hash(seed, id_col))
-    keys = kth_smallest_keys(hashed, group_cols, id_col, quotas)
+    # the narrowing passes re-read the input: keep it while they run
+    cached = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keys = kth_smallest_keys(cached, group_cols, id_col, quotas)
+    finally:
+        cached.unpersist()
     rows = [(*g, *(v if v is not None else (None, None))) for g, v in keys.items()]
     schema_groups = [f"{g} {dict(df.dtypes)[g]}" for g in group_cols]
     thr = df.sparkSession.createDataFrame(

@@ -76,8 +76,11 @@ def user_profile(rows: DataFrame, user: str = "user_id", time: str = "purchase_t
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("total_transactions"),
         F.min(time).alias("first_transaction"), F.max(time).alias("last_transaction"),
-        F.avg(gap).alias(GAP_STAT_COLUMNS[0]), F.stddev_samp(gap).alias(GAP_STAT_COLUMNS[1]),
-        F.min(gap).alias(GAP_STAT_COLUMNS[2]), F.max(gap).alias(GAP_STAT_COLUMNS[3]),
+    ]
+    if GAP_COLUMNS[1] in rows.columns:
+        aggs += [F.avg(gap).alias(GAP_STAT_COLUMNS[0]), F.stddev_samp(gap).alias(GAP_STAT_COLUMNS[1]),
+                 F.min(gap).alias(GAP_STAT_COLUMNS[2]), F.max(gap).alias(GAP_STAT_COLUMNS[3])]
+    aggs += [
         F.avg(amount).alias("avg_purchase_value"), F.stddev_samp(amount).alias("std_purchase_value"),
         F.min(amount).alias("min_purchase_value"), F.max(amount).alias("max_purchase_value"),
         F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_purchase_value"),
@@ -134,28 +137,37 @@ def high_value_threshold(profile: DataFrame, q: float = 0.95) -> DataFrame:
 
 def user_features(rows: DataFrame, user: str = "user_id", time: str = "purchase_time",
                   amount: str = "purchase_value", row_id: str = "txn_id",
-                  country: str | None = "country") -> DataFrame:
+                  country: str | None = "country", gaps: bool = True,
+                  high_value: bool = True) -> DataFrame:
     """Rows with the previous-gap, frequency, velocity, diversity, spend,
-    high-value and multi-identity features."""
-    gapped = with_previous_gap(rows, user, time, row_id).persist(StorageLevel.MEMORY_AND_DISK)
+    high-value and multi-identity features.  ``gaps`` and ``high_value`` can
+    be turned off when a caller needs neither the ordered scan nor the
+    threshold."""
+    base = with_previous_gap(rows, user, time, row_id) if gaps else rows
+    gapped = base.persist(StorageLevel.MEMORY_AND_DISK)
     # the profile has one row per user; storing it lets the threshold, the
     # hot-user check and the join read it instead of re-aggregating the rows
     profile = cut_lineage(user_profile(gapped, user, time, amount, country))
-    threshold = high_value_threshold(profile)
-    profile = attach_scalars(profile, threshold).withColumn(
-        "is_high_value_user",
-        _flag(F.col("total_purchase_value") > F.col("high_value_threshold"))).drop(
-        "high_value_threshold")
+    if high_value:
+        threshold = high_value_threshold(profile)
+        profile = attach_scalars(profile, threshold).withColumn(
+            "is_high_value_user",
+            _flag(F.col("total_purchase_value") > F.col("high_value_threshold"))).drop(
+            "high_value_threshold")
     joined = join_profile(gapped, profile, user, row_id)
-    g = F.col(GAP_COLUMNS[1])
-    out = joined.withColumns({
+    derived = {
         "transaction_frequency_category": frequency_band(F.col("transactions_per_day")),
-        "transaction_velocity_category": velocity_band(F.col(GAP_STAT_COLUMNS[0])),
-        "is_rapid_transaction": _flag(g <= 1),
-        "is_burst_transaction": _flag(g <= 5),
         "is_multi_device_user": _flag(F.col("user_device_count") > 1),
         "is_multi_ip_user": _flag(F.col("user_ip_count") > 1),
-    })
+    }
+    if gaps:
+        g = F.col(GAP_COLUMNS[1])
+        derived.update({
+            "transaction_velocity_category": velocity_band(F.col(GAP_STAT_COLUMNS[0])),
+            "is_rapid_transaction": _flag(g <= 1),
+            "is_burst_transaction": _flag(g <= 5),
+        })
+    out = joined.withColumns(derived)
     if "user_country_count" in out.columns:
         out = out.withColumn("is_multi_country_user", _flag(F.col("user_country_count") > 1))
     return out
