@@ -67,6 +67,45 @@ def bucketed_intervals(intervals: DataFrame) -> DataFrame:
         "_b", F.explode(F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))))
 
 
+_LOOKUPS: dict[tuple, tuple[str, int]] = {}
+
+
+def _source_key(spark, ranges: DataFrame) -> tuple | None:
+    """Identity of a file-backed range table: its files and their change times."""
+    try:
+        files = sorted(ranges.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stamps.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(stamps), ranges.schema.simpleString()
+
+
+def interval_lookup(ranges: DataFrame) -> tuple[DataFrame, int]:
+    """The bucketed interval table, stored in the checkpoint folder, and its
+    row count.  A range table read from files is resolved once per version of
+    those files and reused."""
+    spark = ranges.sparkSession
+    key = _source_key(spark, ranges)
+    if key is not None and key in _LOOKUPS:
+        path, n = _LOOKUPS[key]
+        return spark.read.parquet(path), n
+    lookup = cut_lineage(bucketed_intervals(resolve_ranges(ranges)).select(
+        "_b", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+        F.col("country").alias("_country")), "ip_intervals")
+    n = lookup.count()
+    if key is not None:
+        _LOOKUPS[key] = (lookup.inputFiles()[0].rsplit("/", 1)[0], n)
+    return lookup, n
+
+
 def attach_country(df: DataFrame, ranges: DataFrame, ip_col: str = "ip_address",
                    out_ip: str = "ip_integer", out_country: str = "country",
                    broadcast_rows: int = 5_000_000) -> DataFrame:
@@ -75,10 +114,7 @@ def attach_country(df: DataFrame, ranges: DataFrame, ip_col: str = "ip_address",
     ``country`` is the winning range's country (NULL when that country is
     NULL), or ``'Unknown'`` when the address is invalid or in no range.
     """
-    lookup = cut_lineage(bucketed_intervals(resolve_ranges(ranges)).select(
-        "_b", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
-        F.col("country").alias("_country")))
-    n_lookup = lookup.count()
+    lookup, n_lookup = interval_lookup(ranges)
     if n_lookup <= broadcast_rows:
         lookup = F.broadcast(lookup)
     with_ip = df.withColumn(out_ip, ip_to_integer(F.col(ip_col))) \
