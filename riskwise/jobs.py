@@ -704,3 +704,17 @@ def stream_score_transactions(spark: SparkSession, base: str) -> DataFrame:
                          f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/table")
+
+
+# ---------------------------------------------------------------- feature tables
+
+def engineer_features(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared purchases with every row-level and per-user feature."""
+    return _engineered(spark, base)
+
+
+def user_profile_join(spark: SparkSession, base: str) -> DataFrame:
+    """Every purchase with its user's statistics joined back (hot users salted)."""
+    rows = _geo_purchases(spark, base)
+    profile = U.user_profile(rows)
+    return U.join_profile(rows.select("txn_id", "user_id"), profile)

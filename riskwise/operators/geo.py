@@ -85,7 +85,8 @@ def _source_key(spark, ranges: DataFrame) -> tuple | None:
         p = jvm.org.apache.hadoop.fs.Path(f)
         st = p.getFileSystem(conf).getFileStatus(p)
         stamps.append((f, st.getLen(), st.getModificationTime()))
-    return tuple(stamps), ranges.schema.simpleString()
+    from riskwise.session import checkpoint_root
+    return tuple(stamps), ranges.schema.simpleString(), checkpoint_root(spark)
 
 
 def interval_lookup(ranges: DataFrame) -> tuple[DataFrame, int]:

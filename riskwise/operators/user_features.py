@@ -96,7 +96,14 @@ def user_profile(rows: DataFrame, user: str = "user_id", time: str = "purchase_t
 
 def join_profile(rows: DataFrame, profile: DataFrame, user: str = "user_id",
                  row_id: str = "txn_id", count_col: str = "total_transactions") -> DataFrame:
-    """Left-join per-user statistics to their rows, salting hot users."""
+    """Left-join per-user statistics to their rows, salting hot users; the
+    rows' columns come first, in their order."""
+    order = [*rows.columns, *[c for c in profile.columns if c not in rows.columns]]
+    return _join_profile(rows, profile, user, row_id, count_col).select(*order)
+
+
+def _join_profile(rows: DataFrame, profile: DataFrame, user: str, row_id: str,
+                  count_col: str) -> DataFrame:
     spark = rows.sparkSession
     per_task = rows_per_task(spark)
     hot = (profile.where(F.col(count_col) > per_task)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwise.operators import reports as R
-from riskwise.sources.schemas import CARD_FEATURES
 
 LONG_SCHEMA = "section string, item string, metric string, value double"
 
@@ -94,5 +93,3 @@ def eda_report(rows: DataFrame, label: str = "class", time: str = "purchase_time
                           "has_geography"]))
     return _union(parts)
 
-
-CARD_NUMERIC = CARD_FEATURES

@@ -21,7 +21,7 @@ from riskwise.operators import models as ML
 from riskwise.operators.cleaning import fit_medians, impute_median
 from riskwise.operators.resampling import rebalance
 from riskwise.operators.sampling import stratified_split
-from riskwise.session import cut_lineage, new_output_dir
+from riskwise.session import checkpoint_root, cut_lineage, new_output_dir
 from riskwise.sources.schemas import CARD_FEATURES
 
 _MODEL_CACHE: dict[tuple, str] = {}
@@ -50,7 +50,7 @@ def card_split(cards: DataFrame) -> DataFrame:
 
 def card_model(spark: SparkSession, split: DataFrame, kind: str, key: tuple) -> ML.FraudModel:
     """Train (or reuse from this run) a card model and persist it."""
-    cache_key = (*key, kind)
+    cache_key = (*key, kind, checkpoint_root(spark))
     if cache_key in _MODEL_CACHE:
         return ML.FraudModel.load(spark, _MODEL_CACHE[cache_key])
     model = ML.train(split.where(F.col("split") == "train"), CARD_FEATURES, "Class", kind)
