@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from riskwise.functions.sql import ident, literal
-from riskwise.operators.quantiles import exact_median_values
+from riskwise.operators.quantiles import exact_medians
 
 MISSING_STRATEGIES = ("drop", "impute")
 
@@ -24,10 +24,7 @@ def drop_missing(df: DataFrame) -> DataFrame:
 
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column's non-null values."""
-    if not columns:
-        return {}
-    row = exact_median_values(df, columns).first()
-    return {c: (row[c] if row is not None else None) for c in columns}
+    return exact_medians(df, columns)
 
 
 def impute_median(df: DataFrame, columns: list[str] | None = None,

@@ -68,9 +68,12 @@ def _exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], group_c
     if _distinct_fits_buffer(df, value, group_cols):
         freq = F.col(weight).cast("bigint") if weight else F.lit(1)
         q = F.percentile(F.col(value).cast("double"), [float(p) for p in probs.values()], freq)
-        agg = df.groupBy(*group_cols).agg(q.alias("_qs"))
-        return cut_lineage(agg.select(*group_cols, *[F.col("_qs")[i].alias(name)
-                                                      for i, name in enumerate(probs)]))
+        agg = df.groupBy(*group_cols).agg(q.alias("_qs")).select(
+            *group_cols, *[F.col("_qs")[i].alias(name) for i, name in enumerate(probs)])
+        if few_groups:
+            # one row per group: small enough to hold as a local table
+            return df.sparkSession.createDataFrame(agg.collect(), agg.schema)
+        return cut_lineage(agg)
     ranked = cut_lineage(value_counts_with_ranks(df, value, group_cols, weight))
     sizes = ranked.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
     targets = []
@@ -109,6 +112,31 @@ def _exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], group_c
     return cut_lineage(wide)
 
 
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact median of each column's non-null values, as a dict.
+
+    One pass estimates every column's distinct count; the columns whose
+    distinct values fit an aggregation buffer get Spark's exact ``percentile``
+    in one more pass, and only the others take the range-partitioned path."""
+    if not columns:
+        return {}
+    limit = int(df.sparkSession.conf.get(MAX_DISTINCT_IN_BUFFER_CONF,
+                                         str(DEFAULT_MAX_DISTINCT_IN_BUFFER)))
+    est = df.selectExpr(*[f"approx_count_distinct({ident(c)}, 0.05) AS _d{i}"
+                          for i, c in enumerate(columns)]).first()
+    small = [c for i, c in enumerate(columns) if (est[f"_d{i}"] or 0) * 1.2 <= limit]
+    large = [c for c in columns if c not in small]
+    out: dict[str, float | None] = {}
+    if small:
+        row = df.selectExpr(*[f"percentile(CAST({ident(c)} AS DOUBLE), 0.5) AS _m{i}"
+                              for i, c in enumerate(small)]).first()
+        out.update({c: row[f"_m{i}"] for i, c in enumerate(small)})
+    if large:
+        row = exact_median_values(df, large).first()
+        out.update({c: (row[c] if row is not None else None) for c in large})
+    return out
+
+
 def exact_median_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row with the exact median of each column (NULL when it has no value)."""
     long = df.selectExpr(stack([(c, f"CAST({ident(c)} AS DOUBLE)") for c in columns], ("_col", "_x")))

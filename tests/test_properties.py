@@ -234,3 +234,17 @@ def test_sampled_kernel_shap_adds_up():
     phi, base = SH.kernel_shap_row(x, background, predict, samples=512)
     full = predict(np.where(np.ones(d, dtype=bool)[None, :], x[None, :], background)).mean()
     assert base + phi.sum() == pytest.approx(full, abs=1e-9)
+
+
+def test_median_paths_agree(spark):
+    from riskwise.operators.quantiles import exact_medians
+    df = _skewed(spark).withColumn("w", F.col("v") * 2 + F.col("g"))
+    quick = exact_medians(df, ["v", "w"])
+    spark.conf.set("riskwise.maxDistinctInBuffer", "5")
+    spark.conf.set("riskwise.rowsPerTask", "5")
+    try:
+        sliced = exact_medians(df, ["v", "w"])
+    finally:
+        spark.conf.unset("riskwise.maxDistinctInBuffer")
+        spark.conf.unset("riskwise.rowsPerTask")
+    assert quick == pytest.approx(sliced)
