@@ -34,14 +34,16 @@ def _group_key(row, group_cols):
 
 
 def kth_smallest_keys(df: DataFrame, group_cols: list[str], id_col: str,
-                      quotas: dict[tuple, int]) -> dict[tuple, tuple[int, int] | None]:
+                      quotas: dict[tuple, int],
+                      sizes: dict[tuple, int] | None = None) -> dict[tuple, tuple[int, int] | None]:
     """For each group, the (hash, id) of its quota-th smallest row by
     (``_hash``, id); None when the quota is 0.  Groups whose quota covers all
-    rows map to ``(2**63 - 1, 2**63 - 1)``."""
+    rows map to ``(2**63 - 1, 2**63 - 1)``.  ``sizes`` reuses known group sizes."""
     everything = (2 ** 63 - 1, 2 ** 63 - 1)
     state = {}  # group -> (prefix value, prefix bits, remaining rank)
-    sizes = {(_group_key(r, group_cols)): r["_n"]
-             for r in df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    if sizes is None:
+        sizes = {(_group_key(r, group_cols)): r["_n"]
+                 for r in df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()}
     result: dict[tuple, tuple[int, int] | None] = {}
     for g, n in sizes.items():
         k = quotas.get(g, 0)
@@ -96,19 +98,21 @@ def kth_smallest_keys(df: DataFrame, group_cols: list[str], id_col: str,
 
 
 def select_by_quota(df: DataFrame, group_cols: list[str], id_col: str, seed: int,
-                    quotas: dict[tuple, int], flag: str = "_selected") -> DataFrame:
+                    quotas: dict[tuple, int], flag: str = "_selected",
+                    sizes: dict[tuple, int] | None = None) -> DataFrame:
     """Add boolean ``flag``: the row is among its group's ``quotas[group]``
     rows with the smallest seeded hash (ties by id)."""
     if not group_cols:
         df = df.withColumn("_all", F.lit(0))
         quotas = {(0,): k for k in quotas.values()}
-        out = select_by_quota(df, ["_all"], id_col, seed, quotas, flag)
+        out = select_by_quota(df, ["_all"], id_col, seed, quotas, flag,
+                              {(0,): v for v in sizes.values()} if sizes else None)
         return out.drop("_all")
     hashed = df.withColumn(_H, seeded_hash(seed, id_col))
     # the narrowing passes re-read the input: keep it while they run
     cached = hashed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keys = kth_smallest_keys(cached, group_cols, id_col, quotas)
+        keys = kth_smallest_keys(cached, group_cols, id_col, quotas, sizes)
     finally:
         cached.unpersist()
     rows = [(*g, *(v if v is not None else (None, None))) for g, v in keys.items()]
@@ -143,8 +147,10 @@ def stratified_split(df: DataFrame, label: str = "class", id_col: str = "txn_id"
                      test_size: float = 0.2, seed: int = 42,
                      split_col: str = "split") -> DataFrame:
     """Label every row 'train' or 'test', keeping each class's share."""
-    quotas = stratified_quotas(class_counts(df, label), test_size)
-    sel = select_by_quota(df, [label], id_col, seed, {(c,): k for c, k in quotas.items()})
+    counts = class_counts(df, label)
+    quotas = stratified_quotas(counts, test_size)
+    sel = select_by_quota(df, [label], id_col, seed, {(c,): k for c, k in quotas.items()},
+                          sizes={(c,): n for c, n in counts.items()})
     return sel.withColumn(split_col, F.when(F.col("_selected"), "test").otherwise("train")) \
         .drop("_selected")
 
@@ -154,7 +160,8 @@ def random_undersample(df: DataFrame, label: str = "class", id_col: str = "txn_i
     """Every class cut to the smallest class's size, at random."""
     counts = class_counts(df, label)
     m = min(counts.values())
-    sel = select_by_quota(df, [label], id_col, seed, {(c,): m for c in counts})
+    sel = select_by_quota(df, [label], id_col, seed, {(c,): m for c in counts},
+                          sizes={(c,): n for c, n in counts.items()})
     return sel.where("_selected").drop("_selected")
 
 
