@@ -17,7 +17,6 @@ sends a whole user to one task:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +150,8 @@ def user_features(rows: DataFrame, user: str = "user_id", time: str = "purchase_
     be turned off when a caller needs neither the ordered scan nor the
     threshold."""
     base = with_previous_gap(rows, user, time, row_id) if gaps else rows
-    gapped = base.persist(StorageLevel.MEMORY_AND_DISK)
+    # stored once: the profile aggregate and the join both read these rows
+    gapped = cut_lineage(base, "gapped_purchases")
     # the profile has one row per user; storing it lets the threshold, the
     # hot-user check and the join read it instead of re-aggregating the rows
     profile = cut_lineage(user_profile(gapped, user, time, amount, country))
