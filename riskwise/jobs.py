@@ -119,7 +119,9 @@ def _cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_fraud_ranking(spark: SparkSession, base: str) -> DataFrame:
-    rates = R.rate_by_country(_prepared(spark, base))
+    # plain per-country rates: the ranking needs no country total, so no second scan
+    prepared = _prepared(spark, base)
+    rates = R.fraud_rate_by(prepared.where(F.col("country").isNotNull()), [F.col("country")])
     return R.top_k(rates, [F.desc("fraud_rate"), F.asc("country")], 10).select(
         "rank", "country", "total_transactions", "fraud_count", "fraud_rate")
 
