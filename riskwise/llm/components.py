@@ -1,0 +1,30 @@
+"""Connected components of a graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskwise.session import cut_lineage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component``, the smallest id that it is connected with, for every end
+    of the edges (``a``, ``b``).
+
+    Each round gives a vertex the smallest label among its neighbours and itself, then
+    the label of that label, so that the number of rounds grows with the logarithm of
+    the longest path.  Every round is stored, and a lost executor costs one round."""
+    both = cut_lineage(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
+    labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("_near"))
+                         .select("id", F.least("id", "_near").alias("component")), "labels")
+    while True:
+        near = (both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("_near")))
+        step = labels.join(near, labels.id == near.a).select("id", "component", F.least("component", "_near").alias("_new"))
+        roots = labels.select(F.col("id").alias("_new"), F.col("component").alias("_root"))
+        moved = cut_lineage(step.join(roots, "_new").select(
+            "id", F.least("_new", "_root").alias("component"),
+            (F.least("_new", "_root") < F.col("component")).alias("_changed")), "labels")
+        labels = moved.select("id", "component")
+        if moved.where("_changed").isEmpty():
+            return labels
