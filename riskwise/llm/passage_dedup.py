@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     document of smaller key; documents are compared as they are in the input.  The
     words kept are joined by single spaces.  A null text has no words.  Keys must be
     unique integers."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     parts = 4 * shuffle_width(docs.sparkSession)
 
     def settle(table: pa.Table) -> pa.Table:

@@ -65,7 +65,7 @@ def maximal_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     Places are ordered by document and byte offset.  A repeat longer than what its
     anchor sees comes out as a chain of overlapping ones.  The earlier place is null
     where whole surroundings were equal and only one of them was compared further."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     parts = 4 * shuffle_width(docs.sparkSession)
     gram = 36 * length // 100
 
@@ -167,7 +167,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
     documents and are compared as they are in the input.  A null text is an empty
     one.  What remains may begin or end inside a character.  Keys must be unique
     integers."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     repeats = maximal_repeats(docs, length, key, text).select("doc", "start", "length")
     covers = anchors.marks_by_document(repeats, "spans")
 
