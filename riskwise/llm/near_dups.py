@@ -5,9 +5,10 @@ exponentially distributed hashes, kept as truncated logarithms.  Bands of equal
 registers bring similar documents together; the registers of a pair give a joint
 maximum-likelihood estimate of its similarity; pairs that may reach the threshold
 are verified on their full sets.  Documents with equal sets are one class from the
-start, and within a band a class is compared with the first one and then only with
-classes that are not yet linked to it, so a large group of copies does not become
-all of its pairs.
+start.  Within a band each class is first paired with the band's first one.  Classes
+that this leaves apart, but whose estimates are close, form families, and each family
+is settled in one task on its full sets.  Only trees of edges are ever written, so a
+large group of copies does not become all of its pairs.
 """
 
 from __future__ import annotations
@@ -114,40 +115,78 @@ def estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: n
     return np.take_along_axis(grid, score.argmax(axis=-1)[..., None], axis=-1)[..., 0]
 
 
-def likely_pairs(members: DataFrame, threshold: float, block: int = 2_000) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes that share a band, lie in different components and
-    may reach the threshold by estimate.
-
-    ``members`` has ``band``, ``id``, ``component``, ``n_shingles``, ``registers`` and the
-    band's ``size``.  A band of over ``block`` classes is dealt to several tasks, one for
-    each pair of its blocks."""
+def _dealt(members: DataFrame, group: str, block: int) -> DataFrame:
+    """Deal the rows of every ``group`` of over ``block`` (its ``size``) to several tasks,
+    one for each pair of its blocks, so that any two rows meet in one of them."""
     split = members.withColumn("_blocks", F.ceil(F.col("size") / block).cast("int")).withColumn(
         "_own", F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int"))
-    tasks = split.withColumn("_other", F.explode(F.expr("sequence(0, _blocks - 1)"))).select(
-        "band", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"),
-        "_own", "id", "component", "n_shingles", "registers")
+    return (split.withColumn("_other", F.explode(F.expr("sequence(0, _blocks - 1)")))
+            .withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other"))
+            .drop("_blocks", "_own", "_other", "size"))
+
+
+def _spanning(root: np.ndarray, ids: np.ndarray) -> pa.Table:
+    moved = root != np.arange(len(ids))
+    return pa.table({"a": ids[root[moved]], "b": ids[moved]})
+
+
+def likely_families(members: DataFrame, threshold: float, block: int = 2_000) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all classes which share a band, lie in different
+    components and may reach the threshold by estimate: a tree for each band, not all
+    its pairs.
 
+    ``members`` has ``band``, ``id``, ``component``, ``n_shingles``, ``registers`` and the
+    band's ``size``."""
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         groups = table["component"].to_numpy()
         sizes = table["n_shingles"].to_numpy().astype(float)
-        own = table["_own"].to_numpy()
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
         rows = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype="<u2").reshape(len(ids), -1)
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in left:
-            ratio = np.minimum(sizes[right], sizes[i]) / np.maximum(sizes[right], sizes[i])
-            others = right[(groups[right] != groups[i]) & (ratio >= threshold)
-                           & ((ids[right] > ids[i]) if low == high else True)]
+        root = np.arange(len(ids))
+        for i in range(len(ids)):
+            others = np.flatnonzero((groups != groups[i]) & (root != root[i])
+                                    & (np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])))
+            # the estimate lies close to the share of equal registers, which is quicker to find
+            equal = (rows[others] == rows[i]).mean(axis=1)
+            others = others[equal >= threshold - MARGIN - 0.03]
             if len(others):
                 close = estimate(rows[i][None, :], rows[others], np.full(len(others), sizes[i]), sizes[others])
-                others = others[close >= threshold - MARGIN]
-                found_a.append(np.minimum(ids[others], ids[i]))
-                found_b.append(np.maximum(ids[others], ids[i]))
-        return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+                roots = np.unique(root[np.append(others[close >= threshold - MARGIN], i)])
+                root[np.isin(root, roots)] = roots[0]
+        return _spanning(root, ids)
+
+    return _dealt(members, "band", block).groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
 
-    return tasks.groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
+def links_in_families(members: DataFrame, percent: int, block: int = 2_000) -> DataFrame:
+    """Edges ``a``, ``b`` that connect exactly the classes of a family whose full sets reach
+    the threshold.  ``members`` has ``family``, its ``size``, ``id`` and ``shingles``."""
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        _, column, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(ids)), sizes)
+        common = held[column] > 1        # a shingle of one class adds to no intersection
+        row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+        same = np.zeros((len(ids), len(ids)), dtype=np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 2_000):
+            first, last = np.searchsorted(column, [begin, begin + 2_000])
+            part = np.zeros((len(ids), 2_000), dtype=np.float32)
+            part[row[first:last], column[first:last] - begin] = 1
+            same += part @ part.T
+        union = sizes[:, None] + sizes[None, :] - same
+        linked = 100 * same.astype(np.float64) >= percent * union
+        root = np.arange(len(ids))
+        for i in range(len(ids)):
+            roots = np.unique(root[np.flatnonzero(linked[i])])
+            if len(roots) > 1:
+                root[np.isin(root, roots)] = roots[0]
+        return _spanning(root, ids)
+
+    return _dealt(members, "family", block).groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,7 +234,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     mixed = cut_lineage(grouped.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                         .where("_low < _high").select("band"), "mixed")
     open_places = grouped.join(mixed, "band", "left_semi").join(sketched, "id")
-    more = _verified(likely_pairs(open_places, threshold), sets, percent)
+    likely = likely_families(open_places.select("band", "size", "id", "component", "n_shingles", "registers"), threshold)
+    likely = cut_lineage(likely, "likely")
+    # every link that is still missing lies within one family of likely ones
+    families = connected_components(links.unionByName(likely)).withColumnRenamed("component", "family")
+    touched = families.join(likely.select(F.col("a").alias("id")), "id", "left_semi").select("family").distinct()
+    families = families.join(touched, "family", "left_semi")
+    counted = families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family")
+    more = links_in_families(counted.join(sets, "id").select("family", "size", "id", "shingles"), percent)
     components = connected_components(links.unionByName(more))
     leader = classes.join(components, "id", "left").select(
         "set_id", "copies", F.coalesce("component", "id").alias("component_id"))
