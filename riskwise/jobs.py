@@ -8,6 +8,9 @@ A dataset folder holds the Parquet tables ``fraud_txn``, ``ip_country``,
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ from riskwise.plans import reports as PR
 from riskwise.plans import training as TR
 from riskwise.sources import sinks as SK
 from riskwise.streaming import enrich as ST
-from riskwise.session import new_output_dir
+from riskwise.session import checkpoint_root, new_output_dir
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
 
@@ -188,18 +191,20 @@ def amount_band(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- user features
 
 def _user_features(spark: SparkSession, base: str, country: bool = False, gaps: bool = False,
-                   high_value: bool = False) -> DataFrame:
+                   high_value: bool = False, statistics: list[str] | None = None) -> DataFrame:
     rows = _geo_purchases(spark, base) if country else _purchases(spark, base)
     return U.user_features(rows, country="country" if country else None, gaps=gaps,
-                           high_value=high_value)
+                           high_value=high_value, statistics=statistics)
 
 
 def user_frequency(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", "user_id", *U.FREQUENCY_COLUMNS)
+    return _user_features(spark, base, statistics=U.FREQUENCY_COLUMNS).select(
+        "txn_id", "user_id", *U.FREQUENCY_COLUMNS)
 
 
 def frequency_band(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", "transaction_frequency_category")
+    return _user_features(spark, base, statistics=["transactions_per_day"]).select(
+        "txn_id", "transaction_frequency_category")
 
 
 def previous_gap(spark: SparkSession, base: str) -> DataFrame:
@@ -207,11 +212,13 @@ def previous_gap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gap_stats(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base, gaps=True).select("txn_id", *U.GAP_STAT_COLUMNS)
+    return _user_features(spark, base, gaps=True, statistics=U.GAP_STAT_COLUMNS).select(
+        "txn_id", *U.GAP_STAT_COLUMNS)
 
 
 def velocity_band(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base, gaps=True).select("txn_id", "transaction_velocity_category")
+    return _user_features(spark, base, gaps=True, statistics=U.GAP_STAT_COLUMNS[:1]).select(
+        "txn_id", "transaction_velocity_category")
 
 
 def rapid_burst_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -226,11 +233,12 @@ def user_diversity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_spend(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base).select("txn_id", *U.SPEND_COLUMNS)
+    return _user_features(spark, base, statistics=U.SPEND_COLUMNS).select("txn_id", *U.SPEND_COLUMNS)
 
 
 def high_value_user(spark: SparkSession, base: str) -> DataFrame:
-    return _user_features(spark, base, high_value=True).select("txn_id", "is_high_value_user")
+    return _user_features(spark, base, high_value=True, statistics=["total_purchase_value"]).select(
+        "txn_id", "is_high_value_user")
 
 
 def multi_identity_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -490,7 +498,12 @@ def _card_split(spark: SparkSession, base: str) -> DataFrame:
 
 def _card_model(spark: SparkSession, base: str, kind: str):
     split = _card_split(spark, base)
-    return split, TR.card_model(spark, split, kind, (base,))
+    return split, TR.card_model(spark, split, kind, _card_version(spark, base))
+
+
+def _card_version(spark: SparkSession, base: str) -> tuple:
+    """Models are reused only for the same files."""
+    return base, RF.input_fingerprint(spark, base, ("card_txn",))
 
 
 def train_logistic(spark: SparkSession, base: str) -> DataFrame:
@@ -508,7 +521,7 @@ def score_rows(spark: SparkSession, base: str) -> DataFrame:
     test = split.where(F.col("split") == "test")
     parts = []
     for kind in (ML.LOGISTIC, ML.FOREST):
-        model = TR.card_model(spark, split, kind, (base,))
+        model = TR.card_model(spark, split, kind, _card_version(spark, base))
         parts.append(model.score(test, ["card_txn_id", "Class"]).select(
             "card_txn_id", F.lit(kind).alias("model"), F.col("Class").alias("label"),
             "prediction", "score"))
@@ -538,24 +551,25 @@ def kernel_attributions(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- card rebalancing
 
-def _card_vectors(spark: SparkSession, base: str) -> DataFrame:
-    return TR.card_vectors(_cards(spark, base))
+def _rebalanced_cards(spark: SparkSession, base: str, method: Callable[..., DataFrame], **options) -> DataFrame:
+    cards = _cards(spark, base)
+    return TR.vectors_to_cards(method(TR.card_vectors(cards), "Class", **options), cards)
 
 
 def smote(spark: SparkSession, base: str) -> DataFrame:
-    return TR.vectors_to_cards(RS.smote(_card_vectors(spark, base), "Class"))
+    return _rebalanced_cards(spark, base, RS.smote)
 
 
 def adasyn(spark: SparkSession, base: str) -> DataFrame:
-    return TR.vectors_to_cards(RS.adasyn(_card_vectors(spark, base), "Class"))
+    return _rebalanced_cards(spark, base, RS.adasyn)
 
 
 def smote_enn(spark: SparkSession, base: str) -> DataFrame:
-    return TR.vectors_to_cards(RS.smote_enn(_card_vectors(spark, base), "Class"))
+    return _rebalanced_cards(spark, base, RS.smote_enn)
 
 
 def smote_tomek(spark: SparkSession, base: str) -> DataFrame:
-    return TR.vectors_to_cards(RS.smote_tomek(_card_vectors(spark, base), "Class"))
+    return _rebalanced_cards(spark, base, RS.smote_tomek)
 
 
 # ---------------------------------------------------------------- composite reports and sinks
@@ -599,7 +613,7 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_smote_neighbors(spark: SparkSession, base: str) -> DataFrame:
-    return TR.vectors_to_cards(RS.smote(_card_vectors(spark, base), "Class", approximate=True))
+    return _rebalanced_cards(spark, base, RS.smote, approximate=True)
 
 
 # ---------------------------------------------------------------- purchase training
@@ -684,7 +698,9 @@ def refresh_with_resume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
-    out = new_output_dir(spark, "enriched_stream")
+    # the same input folder finds its checkpoint again, so a later call takes up new files only
+    name = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    out = f"{checkpoint_root(spark).rstrip('/')}/enriched_stream-{name}"
     q = ST.start_enrichment(spark, T.table_path(base, "fraud_txn"), T.ip_ranges(spark, base),
                             f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskwise.functions.ip import ip_to_integer
 from riskwise.operators.ordering import previous_values
-from riskwise.session import cut_lineage
+from riskwise.session import cut_lineage, path_exists
 
 BUCKET_BITS = 16
 UNKNOWN_COUNTRY = "Unknown"
@@ -95,7 +95,7 @@ def interval_lookup(ranges: DataFrame) -> tuple[DataFrame, int]:
     those files and reused."""
     spark = ranges.sparkSession
     key = _source_key(spark, ranges)
-    if key is not None and key in _LOOKUPS:
+    if key is not None and key in _LOOKUPS and path_exists(spark, _LOOKUPS[key][0]):
         path, n = _LOOKUPS[key]
         return spark.read.parquet(path), n
     lookup = cut_lineage(bucketed_intervals(resolve_ranges(ranges)).select(

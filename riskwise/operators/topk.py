@@ -1,30 +1,24 @@
-"""Top-k rows per group without gathering a group into one task.
-
-A window ``partitionBy(group)`` holds a whole group in one task.  For a small
-number of groups (models, classes) each group's top k is instead a distributed
-take-ordered (every task keeps k rows, the driver merges k per task), and the
-per-group results are unioned.
-"""
+"""Top-k rows per group without gathering a group into one task."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_GROUPS = 1000
+#: Parts that each group's rows are dealt to for the first round.
+PARTS = 64
 
 
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
-    """The first k rows of every group in ``order`` (a total order), ranked 1..k."""
-    groups = [r[0] for r in df.select(group).distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups in {group!r}; rank with a window instead")
-    if not groups:
-        return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
-    parts = [df.where(F.col(group).eqNullSafe(F.lit(g))).orderBy(*order).limit(k) for g in groups]
-    head = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy(group).orderBy(*order)
-    return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    """The first k rows of every group in ``order`` (a total order), ranked 1..k.
+
+    A window over whole groups would hold a group in one task.  Here each group is
+    dealt to parts, each part keeps its first k rows, and the final window sees at
+    most ``PARTS * k`` rows of a group."""
+    keys = [c for c, kind in df.dtypes if c != group and not kind.startswith("map")]
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(PARTS)))
+    near = Window.partitionBy(group, "_part").orderBy(*order)
+    kept = dealt.withColumn("_near", F.row_number().over(near)).where(F.col("_near") <= k).drop("_near", "_part")
+    return (kept.withColumn(rank_col, F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+            .where(F.col(rank_col) <= k))

@@ -144,17 +144,21 @@ def high_value_threshold(profile: DataFrame, q: float = 0.95) -> DataFrame:
 def user_features(rows: DataFrame, user: str = "user_id", time: str = "purchase_time",
                   amount: str = "purchase_value", row_id: str = "txn_id",
                   country: str | None = "country", gaps: bool = True,
-                  high_value: bool = True) -> DataFrame:
+                  high_value: bool = True, statistics: list[str] | None = None) -> DataFrame:
     """Rows with the previous-gap, frequency, velocity, diversity, spend,
     high-value and multi-identity features.  ``gaps`` and ``high_value`` can
     be turned off when a caller needs neither the ordered scan nor the
-    threshold."""
+    threshold.  With ``statistics`` only those per-user columns, and the features
+    that follow from them, are computed."""
     base = with_previous_gap(rows, user, time, row_id) if gaps else rows
     # stored once: the profile aggregate and the join both read these rows
     gapped = cut_lineage(base, "gapped_purchases")
     # the profile has one row per user; storing it lets the threshold, the
     # hot-user check and the join read it instead of re-aggregating the rows
-    profile = cut_lineage(user_profile(gapped, user, time, amount, country))
+    profile = user_profile(gapped, user, time, amount, country)
+    if statistics is not None:
+        profile = profile.select(user, *dict.fromkeys(["total_transactions", *statistics]))
+    profile = cut_lineage(profile)
     if high_value:
         threshold = high_value_threshold(profile)
         profile = attach_scalars(profile, threshold).withColumn(
@@ -162,22 +166,18 @@ def user_features(rows: DataFrame, user: str = "user_id", time: str = "purchase_
             _flag(F.col("total_purchase_value") > F.col("high_value_threshold"))).drop(
             "high_value_threshold")
     joined = join_profile(gapped, profile, user, row_id)
+    gap = F.col(GAP_COLUMNS[1])
     derived = {
-        "transaction_frequency_category": frequency_band(F.col("transactions_per_day")),
-        "is_multi_device_user": _flag(F.col("user_device_count") > 1),
-        "is_multi_ip_user": _flag(F.col("user_ip_count") > 1),
+        "transaction_frequency_category": ("transactions_per_day", frequency_band),
+        "is_multi_device_user": ("user_device_count", lambda n: _flag(n > 1)),
+        "is_multi_ip_user": ("user_ip_count", lambda n: _flag(n > 1)),
+        "transaction_velocity_category": (GAP_STAT_COLUMNS[0], velocity_band),
+        "is_rapid_transaction": (GAP_COLUMNS[1], lambda _: _flag(gap <= 1)),
+        "is_burst_transaction": (GAP_COLUMNS[1], lambda _: _flag(gap <= 5)),
+        "is_multi_country_user": ("user_country_count", lambda n: _flag(n > 1)),
     }
-    if gaps:
-        g = F.col(GAP_COLUMNS[1])
-        derived.update({
-            "transaction_velocity_category": velocity_band(F.col(GAP_STAT_COLUMNS[0])),
-            "is_rapid_transaction": _flag(g <= 1),
-            "is_burst_transaction": _flag(g <= 5),
-        })
-    out = joined.withColumns(derived)
-    if "user_country_count" in out.columns:
-        out = out.withColumn("is_multi_country_user", _flag(F.col("user_country_count") > 1))
-    return out
+    return joined.withColumns({name: feature(F.col(source)) for name, (source, feature) in derived.items()
+                               if source in joined.columns})
 
 
 def approx_high_value_flags(rows_with_totals: DataFrame, q: float = 0.95,

@@ -21,7 +21,7 @@ from riskwise.operators import models as ML
 from riskwise.operators.cleaning import fit_medians, impute_median
 from riskwise.operators.resampling import rebalance
 from riskwise.operators.sampling import stratified_split
-from riskwise.session import checkpoint_root, cut_lineage, new_output_dir
+from riskwise.session import checkpoint_root, cut_lineage, new_output_dir, path_exists
 from riskwise.sources.schemas import CARD_FEATURES
 
 _MODEL_CACHE: dict[tuple, str] = {}
@@ -36,11 +36,17 @@ def card_vectors(cards: DataFrame) -> DataFrame:
                              "array(" + ", ".join(ident(c) for c in CARD_FEATURES) + ") AS vec", "Class")
 
 
-def vectors_to_cards(df: DataFrame) -> DataFrame:
-    """Back to the card layout; synthetic rows get a NULL card_txn_id."""
-    return df.selectExpr("CASE WHEN NOT synthetic THEN id END AS card_txn_id", "synthetic",
-                         *[f"vec[{i}] AS {ident(c)}" for i, c in enumerate(CARD_FEATURES)],
-                         "CAST(Class AS INT) AS Class")
+def vectors_to_cards(df: DataFrame, cards: DataFrame) -> DataFrame:
+    """Back to the card layout.  Original rows are the stored cards, missing values
+    included; synthetic rows have a NULL card_txn_id."""
+    df = cut_lineage(df, "resampled")
+    originals = cards.join(df.where("NOT synthetic").select(F.col("id").alias("card_txn_id")),
+                           "card_txn_id", "left_semi")
+    layout = [*map(ident, CARD_FEATURES), "CAST(Class AS INT) AS Class"]
+    return originals.selectExpr("card_txn_id", "false AS synthetic", *layout).unionByName(
+        df.where("synthetic").selectExpr("CAST(NULL AS BIGINT) AS card_txn_id", "synthetic",
+                                         *[f"vec[{i}] AS {ident(c)}" for i, c in enumerate(CARD_FEATURES)],
+                                         "CAST(Class AS INT) AS Class"))
 
 
 def card_split(cards: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def card_split(cards: DataFrame) -> DataFrame:
 def card_model(spark: SparkSession, split: DataFrame, kind: str, key: tuple) -> ML.FraudModel:
     """Train (or reuse from this run) a card model and persist it."""
     cache_key = (*key, kind, checkpoint_root(spark))
-    if cache_key in _MODEL_CACHE:
+    if cache_key in _MODEL_CACHE and path_exists(spark, _MODEL_CACHE[cache_key]):
         return ML.FraudModel.load(spark, _MODEL_CACHE[cache_key])
     model = ML.train(split.where(F.col("split") == "train"), CARD_FEATURES, "Class", kind)
     path = new_output_dir(spark, f"card_{kind}")

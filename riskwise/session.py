@@ -65,6 +65,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
 def cut_lineage(df, name: str = "stage"):
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and return the stored table, so later stages (and retries after a lost
