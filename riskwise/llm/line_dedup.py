@@ -61,7 +61,11 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3, key: str = "doc_id", tex
         array_distinct(flatten(transform(_starts, at -> slice(_filled, at + 1, {run}))))""").alias("_gone"))
     kept = F.expr("""array_join(transform(array_except(sequence(0, size(_lines) - 1), _gone),
                                           i -> get(_lines, i)), '\n')""")
-    return gone.select(
-        *[F.when(F.col("_starts").isNull(), F.col(text)).otherwise(kept).alias(text) if name == text
-          else F.col(name) for name in docs.columns if name != "n_removed_lines"],
-        F.when(F.col("_starts").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_removed_lines"))
+    # generated columns, because a caller's filter on them would otherwise be moved below the
+    # arrays above and evaluate them anew for every line
+    out = F.struct(F.when(F.col("_starts").isNull(), F.col(text)).otherwise(kept).alias("text"),
+                   F.when(F.col("_starts").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n"))
+    columns = [name for name in docs.columns if name != "n_removed_lines"]
+    shorter = gone.select(*[name for name in columns if name != text], F.explode(F.array(out)).alias("_out"))
+    return shorter.select(*[F.col("_out.text").alias(text) if name == text else F.col(name) for name in columns],
+                          F.col("_out.n").alias("n_removed_lines"))
