@@ -103,8 +103,9 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, key: str = "doc_id", l
                     *[F.expr(f"cast({sql} as double)").alias(name) for name, sql in FEATURES.items()])
             .orderBy("_order").limit(sample))
     steps = [i / (cuts + 1) for i in range(1, cuts + 1)]
-    # the quantiles are taken within each class, so that a rare class has its own borders
-    found = rows.groupBy("_label").agg(*[F.percentile_approx(name, steps, 2000).alias(name) for name in FEATURES])
+    # the quantiles are taken within each class, so that a rare class has its own borders, and
+    # exactly, so that the rules do not depend on the order of rows
+    found = rows.groupBy("_label").agg(*[F.percentile(name, F.array(*map(F.lit, steps))).alias(name) for name in FEATURES])
     # a cut lies halfway between neighbouring values, as far as it can be from both
     borders: dict[str, list[float]] = {}
     by_class = found.collect()
