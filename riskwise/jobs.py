@@ -10,20 +10,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwise.functions import calendar as C
+from riskwise.operators import anomalies as AN
 from riskwise.operators import attributions as A
 from riskwise.operators import encoding as E
 from riskwise.operators import metrics as M
+from riskwise.operators import monitoring as MO
 from riskwise.operators import reports as R
 from riskwise.operators import models as ML
 from riskwise.operators import resampling as RS
 from riskwise.operators import sampling as S
 from riskwise.operators import shapley as SH
+from riskwise.operators import rings as RI
 from riskwise.operators import user_features as U
+from riskwise.operators import validation as V
 from riskwise.operators.cleaning import drop_missing as _drop_missing
 from riskwise.operators.cleaning import impute_median as _impute_median
 from riskwise.operators.cleaning import impute_mode as _impute_mode
@@ -107,6 +112,20 @@ def geo_range_join(spark: SparkSession, base: str) -> DataFrame:
     return attach_country(raw, T.ip_ranges(spark, base)).select("txn_id", "ip_integer", "country")
 
 
+def validate_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Count the broken rows of all raw tables per check and write them to a quarantine folder."""
+    purchases, scores = T.purchases_raw(spark, base), T.score_log(spark, base)
+    ranges, cards, attributions = T.ip_ranges(spark, base), T.cards_raw(spark, base), T.score_attribution(spark, base)
+    out = new_output_dir(spark, "quarantine")
+    counts = [V.quarantine(name, table, *checks, f"{out}/{name}") for name, table, checks in (
+        ("fraud_txn", purchases, V.purchase_checks(purchases)),
+        ("ip_country", ranges, V.range_checks(ranges)),
+        ("card_txn", cards, V.card_checks(cards)),
+        ("score_log", scores, V.score_checks(scores, purchases)),
+        ("score_attribution", attributions, V.attribution_checks(attributions, scores)))]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- reports
 
 def _purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -122,8 +141,9 @@ def _cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_fraud_ranking(spark: SparkSession, base: str) -> DataFrame:
-    # plain per-country rates: the ranking needs no country total, so no second scan
-    prepared = _prepared(spark, base)
+    # plain per-country rates: the ranking needs no country total, so no second scan,
+    # and no stored table, since it reads the prepared purchases only once
+    prepared = P.prepare_transactions(T.purchases_raw(spark, base), T.ip_ranges(spark, base))
     rates = R.fraud_rate_by(prepared.where(F.col("country").isNotNull()), [F.col("country")])
     return R.top_k(rates, [F.desc("fraud_rate"), F.asc("country")], 10).select(
         "rank", "country", "total_transactions", "fraud_count", "fraud_rate")
@@ -256,6 +276,11 @@ def approx_high_value_user(spark: SparkSession, base: str) -> DataFrame:
         "txn_id", "total_purchase_value", "is_high_value_user")
 
 
+def account_rings(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that share devices, directly or through others, with each ring's size and fraud."""
+    return RI.account_rings(_purchases(spark, base))
+
+
 def amount_ecdf(spark: SparkSession, base: str) -> DataFrame:
     return R.amount_ecdf(_purchases(spark, base))
 
@@ -453,6 +478,12 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
                         "tn", "fp", "fn", "tp")
 
 
+def monitor_deployed_models(spark: SparkSession, base: str) -> DataFrame:
+    """Each deployed model month by month: does it still find fraud, have its scores drifted?"""
+    scored = M.labelled_scores(T.score_log(spark, base), T.purchases_raw(spark, base), "scored_at")
+    return MO.monitor_models(scored.withColumn("month", F.substring(F.col("scored_at").cast("string"), 1, 7)))
+
+
 # ---------------------------------------------------------------- attribution reports
 
 def _attributions(spark: SparkSession, base: str) -> DataFrame:
@@ -549,6 +580,14 @@ def kernel_attributions(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumnRenamed("row_id", "card_txn_id")
 
 
+def card_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How unusual each card transaction is, from a stored isolation forest that saw no labels."""
+    cards = _prepared_cards(spark, base)
+    forest = AN.fit_isolation_forest(cards, "card_txn_id", CARD_FEATURES)
+    return AN.anomaly_scores(cards, CARD_FEATURES, forest, ["card_txn_id", "Class"]).select(
+        "card_txn_id", "anomaly_score", "Class")
+
+
 # ---------------------------------------------------------------- card rebalancing
 
 def _rebalanced_cards(spark: SparkSession, base: str, method: Callable[..., DataFrame], **options) -> DataFrame:
@@ -671,16 +710,8 @@ def encode_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transformation_report(spark: SparkSession, base: str) -> DataFrame:
-    rows = _purchases(spark, base)
-    split = S.stratified_split(rows, "class", "txn_id", 0.2, 42)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    numeric = ["purchase_value", "age"]
-    filled = _impute_median(train, numeric)
-    vec = filled.select(F.col("txn_id").alias("id"),
-                        F.array(*[F.col(c) for c in numeric]).alias("vec"), "class")
-    balanced = RS.smote(vec, "class")
-    return TR.transformation_report(train, balanced, test)
+    rows = _purchases(spark, base).select("txn_id", "class")
+    return TR.oversampling_report(S.stratified_split(rows, "class", "txn_id", 0.2, 42))
 
 
 # ---------------------------------------------------------------- explanation report

@@ -21,6 +21,7 @@ from riskwise.functions.calendar import calendar_columns
 from riskwise.functions.sql import ident
 from riskwise.operators.quantiles import exact_quantiles
 from riskwise.operators.scalars import attach_scalars
+from riskwise.session import cut_lineage
 
 # Card amount bands, right-closed: (upper bound, label); 0 falls in no band.
 AMOUNT_BANDS = [(10, "Very Low"), (50, "Low"), (100, "Medium"), (500, "High"),
@@ -232,11 +233,17 @@ def amount_histogram(df: DataFrame, amount: str = "purchase_value", label: str =
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("count")))
 
 
+def _value_counts(df: DataFrame, amount: str, label: str) -> DataFrame:
+    """(class, _x, _c): how often each class has each amount, stored once."""
+    return cut_lineage(df.where(F.col(amount).isNotNull())
+                       .groupBy(F.col(label).alias("class"), F.col(amount).alias("_x"))
+                       .agg(F.count(F.lit(1)).alias("_c")), "amount_counts")
+
+
 def amount_box_stats(df: DataFrame, amount: str = "purchase_value",
                      label: str = "class") -> DataFrame:
-    x = df.where(F.col(amount).isNotNull()).select(F.col(label).alias("class"),
-                                                   F.col(amount).alias("_x"))
-    q = exact_quantiles(x, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["class"])
+    x = _value_counts(df, amount, label)
+    q = exact_quantiles(x, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["class"], weight="_c")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = F.broadcast(q.select("class", (F.col("q1") - 1.5 * F.col("iqr")).alias("_lf"),
                                   (F.col("q3") + 1.5 * F.col("iqr")).alias("_uf")))
@@ -244,11 +251,9 @@ def amount_box_stats(df: DataFrame, amount: str = "purchase_value",
          .groupBy("class")
          .agg(F.min(F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))).alias("lower_whisker"),
               F.max(F.when(F.col("_x") <= F.col("_uf"), F.col("_x"))).alias("upper_whisker")))
-    wb = F.broadcast(w)
-    outliers = (x.join(wb, "class")
-                .groupBy("class")
-                .agg(F.count_if((F.col("_x") < F.col("lower_whisker"))
-                                | (F.col("_x") > F.col("upper_whisker"))).alias("outlier_count")))
+    outside = (F.col("_x") < F.col("lower_whisker")) | (F.col("_x") > F.col("upper_whisker"))
+    outliers = (x.join(F.broadcast(w), "class").groupBy("class")
+                .agg(F.sum(F.when(outside, F.col("_c")).otherwise(0)).alias("outlier_count")))
     return (q.join(w, "class").join(outliers, "class")
             .select(F.col("class").cast("int"), "q1", "median", "q3", "iqr", "lower_whisker",
                     "upper_whisker", "outlier_count"))
@@ -257,15 +262,15 @@ def amount_box_stats(df: DataFrame, amount: str = "purchase_value",
 def amount_density(df: DataFrame, amount: str = "purchase_value", label: str = "class",
                    points: int = 100) -> DataFrame:
     """Gaussian kernel density per class on ``points`` grid points, Scott's
-    bandwidth.  The grid (classes x points rows) is broadcast and every value
-    adds its kernel to every grid point of its class in a partial aggregate."""
-    x = df.where(F.col(amount).isNotNull()).select(F.col(label).alias("class"),
-                                                   F.col(amount).alias("_x"))
-    st = (x.groupBy("class")
-          .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
-               F.min("_x").alias("_mn"), F.max("_x").alias("_mx"),
-               F.count_distinct("_x").alias("_d"))
-          .where(F.col("_d") >= 2)
+    bandwidth.  The grid (classes x points rows) is broadcast and every distinct
+    amount adds its kernel, times its count, to every grid point of its class."""
+    x = _value_counts(df, amount, label)
+    means = x.groupBy("class").agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("_x") * F.col("_c")) / F.sum("_c")).alias("_mean"),
+        F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.count(F.lit(1)).alias("_d"))
+    squares = F.sum(F.col("_c") * F.pow(F.col("_x") - F.col("_mean"), 2))
+    st = (x.join(F.broadcast(means.where(F.col("_d") >= 2)), "class").groupBy("class", "_n", "_mn", "_mx")
+          .agg(F.sqrt(squares / (F.col("_n") - 1)).alias("_s"))
           .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)))
     grid = F.broadcast(st.select(
         "class", "_n", "_h",
@@ -275,7 +280,7 @@ def amount_density(df: DataFrame, amount: str = "purchase_value", label: str = "
     z = (F.col("amount") - F.col("_x")) / F.col("_h")
     dens = (x.join(grid, "class")
             .groupBy("class", "point", "amount", "_n", "_h")
-            .agg(F.sum(F.exp(-z * z / 2)).alias("_k")))
+            .agg(F.sum(F.col("_c") * F.exp(-z * z / 2)).alias("_k")))
     return dens.select(F.col("class").cast("int"), F.col("point").cast("int"), "amount",
                        (F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)))
                        .alias("density"))

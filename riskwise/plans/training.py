@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -162,3 +162,19 @@ def transformation_report(train: DataFrame, balanced: DataFrame, test: DataFrame
              for s, d in (("train", train), ("balanced", balanced), ("test", test))]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.groupBy("stage", "class").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def oversampling_report(split: DataFrame, label: str = "class", minority_class: int = 1) -> DataFrame:
+    """The same report for a split that SMOTE is to balance.  SMOTE lifts the minority
+    class to the size of all others, so its counts follow from those of the training
+    rows and no synthetic row has to be made."""
+    counts = split.groupBy(F.col("split").alias("stage"), F.col(label).cast("int").alias("class")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    is_minority = F.col("class") == minority_class
+    others = F.sum(F.when(~is_minority, F.col("row_count")).otherwise(0)).over(Window.partitionBy("stage"))
+    lifted = F.when(is_minority, F.greatest("row_count", "_others")).otherwise(F.col("row_count"))
+    stages = F.when(F.col("stage") == "train", F.array(
+        F.struct("stage", "row_count"), F.struct(F.lit("balanced").alias("stage"), lifted.alias("row_count")))).otherwise(
+        F.array(F.struct("stage", "row_count")))
+    return (counts.withColumn("_others", others).select("class", F.explode(stages).alias("_s"))
+            .select("_s.stage", "class", "_s.row_count"))

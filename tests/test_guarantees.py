@@ -3,6 +3,7 @@ nothing stops at a number of groups, levels or rows."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskwise import jobs
@@ -43,6 +44,30 @@ def test_neighbours_tied_at_the_last_place_follow_the_tie_key(spark):
     assert sorted(r.p_id for r in found) == [100, 101, 102]
 
 
+def test_neighbours_in_a_slab_of_many_blocks(spark, monkeypatch):
+    """A third of the points share the split coordinate's value."""
+    monkeypatch.setattr(neighbors, "ROWS_PER_BLOCK", 40)
+    random = np.random.default_rng(6)
+    points = np.round(random.normal(size=(450, 3)) * [9, 1, 1], 1)
+    points[::3, 0] = 2.0
+    table = spark.createDataFrame([(i, p.tolist(), i % 2) for i, p in enumerate(points)], "id long, vec array<double>, tie long")
+    found = {}
+    for row in neighbors.knn_join(table, table, 4, num_slabs=6).collect():
+        found.setdefault(row.q_id, {})[row["rank"]] = row.p_id
+    for i, point in enumerate(points):
+        distance = np.sqrt(((points - point) ** 2).sum(axis=1))
+        expected = sorted((j for j in range(450) if j != i), key=lambda j: (distance[j], j % 2, j))[:4]
+        assert [found[i][rank] for rank in range(1, 5)] == expected
+
+
+def test_report_foresees_the_oversampled_counts(spark):
+    split = spark.range(300).selectExpr("id", "array(double(id), double(id * id % 97)) AS vec",
+                                        "int(id % 9 = 0) AS class", "if(id % 5 = 0, 'test', 'train') AS split")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    made = training.transformation_report(train, smote(train, "class"), test)
+    assert sorted(made.collect()) == sorted(training.oversampling_report(split).collect())
+
+
 def test_top_rows_of_more_than_a_thousand_groups(spark):
     rows = spark.range(6000).selectExpr("id % 1200 AS g", "id AS v")
     top = topk.top_k_per_group(rows, "g", [F.desc("v")], 2).collect()
