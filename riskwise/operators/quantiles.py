@@ -112,29 +112,74 @@ def _exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], group_c
     return cut_lineage(wide)
 
 
+#: A median is looked up among the distinct values of its range once these are so few.
+MEDIAN_CANDIDATES = 1_000
+_STEPS = 100
+
+
+def _double(column: str) -> str:
+    return f"CAST({ident(column)} AS DOUBLE)"
+
+
+def _within(column: str, low: float | None, high: float | None) -> str:
+    """The column's values from ``low`` to ``high`` as SQL text, NULL for others."""
+    x = _double(column)
+    bounds = [f"{x} {sign} double('{bound!r}')" for sign, bound in ((">=", low), ("<=", high)) if bound is not None]
+    return f"CASE WHEN {' AND '.join(bounds)} THEN {x} END" if bounds else x
+
+
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column's non-null values, as a dict.
 
-    One pass estimates every column's distinct count; the columns whose
-    distinct values fit an aggregation buffer get Spark's exact ``percentile``
-    in one more pass, and only the others take the range-partitioned path."""
-    if not columns:
-        return {}
-    limit = int(df.sparkSession.conf.get(MAX_DISTINCT_IN_BUFFER_CONF,
-                                         str(DEFAULT_MAX_DISTINCT_IN_BUFFER)))
-    est = df.selectExpr(*[f"approx_count_distinct({ident(c)}, 0.05) AS _d{i}"
-                          for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if (est[f"_d{i}"] or 0) * 1.2 <= limit]
-    large = [c for c in columns if c not in small]
-    out: dict[str, float | None] = {}
-    if small:
-        row = df.selectExpr(*[f"percentile(CAST({ident(c)} AS DOUBLE), 0.5) AS _m{i}"
-                              for i, c in enumerate(small)]).first()
-        out.update({c: row[f"_m{i}"] for i, c in enumerate(small)})
-    if large:
-        row = exact_median_values(df, large).first()
-        out.update({c: (row[c] if row is not None else None) for c in large})
-    return out
+    Counting passes over all columns at once narrow the range that holds each median to
+    a few hundredths, until it has few distinct values; those are counted and looked
+    through.  Memory is bounded at any size.  Where one value repeats so often that its
+    range cannot shrink, the distinct values are ranked over slices instead."""
+    medians: dict[str, float | None] = dict.fromkeys(columns)
+    ranges: dict[str, tuple[float | None, float | None]] = {c: (None, None) for c in columns}
+    ranks: dict[str, tuple[int, int]] = {}
+    ready: dict[str, tuple[int, float | None, float | None]] = {}
+    stuck = []
+    steps = ", ".join(f"{i / _STEPS}D" for i in range(_STEPS + 1))
+    while ranges:
+        wanted = []
+        for i, (c, (low, high)) in enumerate(ranges.items()):
+            x = _within(c, low, high)
+            lower = "false" if low is None else f"{_double(c)} < double('{low!r}')"
+            wanted += [f"count({x}) AS _n{i}", f"approx_count_distinct({x}) AS _d{i}", f"count_if({lower}) AS _b{i}",
+                       f"percentile_approx({x}, array({steps}), 1000) AS _q{i}"]
+        passed = df.selectExpr(*wanted).first()
+        narrower = {}
+        for i, (c, (low, high)) in enumerate(ranges.items()):
+            inside, cuts, below = passed[f"_n{i}"], passed[f"_q{i}"], passed[f"_b{i}"]
+            if not inside:
+                continue
+            first, last = ranks.setdefault(c, ((inside - 1) // 2, inside // 2))
+            if passed[f"_d{i}"] <= MEDIAN_CANDIDATES:
+                ready[c] = below, low, high
+                continue
+            # a step to spare on both sides, ten times the error of the approximate cuts
+            left = _STEPS * (first - below) // inside - 1
+            right = _STEPS * (last + 1 - below) // inside + 2
+            new = cuts[left] if left > 0 else low, cuts[right] if right < _STEPS else high
+            if new == (low, high):
+                stuck.append(c)
+            else:
+                narrower[c] = new
+        ranges = narrower
+    if ready:
+        values = df.selectExpr(stack([(c, _within(c, low, high)) for c, (_, low, high) in ready.items()], ("_col", "_x")))
+        counts = values.where("_x IS NOT NULL").groupBy("_col", "_x").agg(F.count(F.lit(1)).alias("_c")).orderBy("_x")
+        seen = {c: below for c, (below, _, _) in ready.items()}
+        middle: dict[str, list[float]] = {c: [] for c in ready}
+        for column, x, n in counts.collect():
+            middle[column] += [x for rank in ranks[column] if seen[column] <= rank < seen[column] + n]
+            seen[column] += n
+        medians.update({c: (low + high) / 2 for c, (low, high) in middle.items()})
+    if stuck:
+        row = exact_median_values(df, stuck).first()
+        medians.update({c: row[c] for c in stuck})
+    return medians
 
 
 def exact_median_values(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskwise import jobs
-from riskwise.operators import encoding, neighbors, topk
+from riskwise.operators import encoding, neighbors, quantiles, topk
 from riskwise.plans import training
 from riskwise.operators.resampling import smote
 from riskwise.session import new_output_dir
@@ -68,6 +68,21 @@ def test_report_foresees_the_oversampled_counts(spark):
     assert sorted(made.collect()) == sorted(training.oversampling_report(split).collect())
 
 
+def test_medians_are_exact_however_many_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MEDIAN_CANDIDATES", 20)
+    random = np.random.default_rng(8)
+    columns = {"even": random.normal(size=5000), "tied": np.where(random.random(5000) < 0.6, 1.5, random.normal(size=5000)),
+               "split": np.where(np.arange(5000) % 2 == 0, 1.0, 2.0), "skewed": np.exp(random.normal(size=5000) * 6),
+               "edge": np.where(np.arange(5000) < 2500, 3.0, 3 + random.random(5000)), "same": np.full(5000, 7.0)}
+    rows = [(*map(float, values), None, float(i) if i % 5 else None) for i, values in enumerate(zip(*columns.values()))]
+    names = [*columns, "empty", "gaps"]
+    table = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in names))
+    expected = {name: float(np.median(values)) for name, values in columns.items()}
+    expected |= {"empty": None, "gaps": float(np.median([i for i in range(5000) if i % 5]))}
+    assert quantiles.exact_medians(table, names) == expected
+    assert quantiles.exact_medians(table.limit(0), ["even"]) == {"even": None}
+
+
 def test_top_rows_of_more_than_a_thousand_groups(spark):
     rows = spark.range(6000).selectExpr("id % 1200 AS g", "id AS v")
     top = topk.top_k_per_group(rows, "g", [F.desc("v")], 2).collect()
