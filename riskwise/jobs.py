@@ -25,7 +25,6 @@ from riskwise.operators import reports as R
 from riskwise.operators import models as ML
 from riskwise.operators import resampling as RS
 from riskwise.operators import sampling as S
-from riskwise.operators import shapley as SH
 from riskwise.operators import rings as RI
 from riskwise.operators import user_features as U
 from riskwise.operators import validation as V
@@ -43,7 +42,8 @@ from riskwise.plans import reports as PR
 from riskwise.plans import training as TR
 from riskwise.sources import sinks as SK
 from riskwise.streaming import enrich as ST
-from riskwise.session import checkpoint_root, new_output_dir
+from riskwise.streaming import profiles as SP
+from riskwise.session import checkpoint_root, new_output_dir, path_exists
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
 
@@ -561,23 +561,15 @@ def score_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def tree_attributions(spark: SparkSession, base: str) -> DataFrame:
     split, model = _card_model(spark, base, ML.FOREST)
-    trees = SH.forest_paths(spark, model.classifier())
-    test = model.prepare(split.where(F.col("split") == "test"))
-    out = SH.tree_attributions(test, "card_txn_id", CARD_FEATURES, trees)
-    return out.withColumnRenamed("row_id", "card_txn_id")
+    out = XR.explain_scores(spark, model, split.where(F.col("split") == "test"), "card_txn_id")
+    return out.drop("score").withColumnRenamed("row_id", "card_txn_id")
 
 
 def kernel_attributions(spark: SparkSession, base: str) -> DataFrame:
-    import numpy as np
     split, model = _card_model(spark, base, ML.LOGISTIC)
-    lr = model.classifier()
-    predict = SH.logistic_predictor(lr.coefficients.toArray(), float(lr.intercept))
-    train = model.prepare(split.where(F.col("split") == "train"))
-    background = S.seeded_sample(train, 100, "card_txn_id", 42).select(*CARD_FEATURES).collect()
-    bg = np.array([[float(v) for v in r] for r in background])
-    test = model.prepare(split.where(F.col("split") == "test"))
-    out = SH.kernel_attributions(test, "card_txn_id", CARD_FEATURES, bg, predict)
-    return out.withColumnRenamed("row_id", "card_txn_id")
+    out = XR.explain_scores(spark, model, split.where(F.col("split") == "test"), "card_txn_id",
+                            background=split.where(F.col("split") == "train"))
+    return out.drop("score").withColumnRenamed("row_id", "card_txn_id")
 
 
 def card_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -665,12 +657,48 @@ def _engineered(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# per input version: where the selected model and its test split are stored
+_SELECTED: dict[tuple, tuple[str, str]] = {}
+
+
+def _select_model(spark: SparkSession, base: str) -> TR.Selection:
+    selection = TR.train_and_select(spark, _engineered(spark, base))
+    _SELECTED[_purchase_version(spark, base)] = selection.best_path, selection.test_path
+    return selection
+
+
+def _purchase_version(spark: SparkSession, base: str) -> tuple:
+    return checkpoint_root(spark), RF.input_fingerprint(spark, base, ("fraud_txn", "ip_country"))
+
+
 def train_and_select(spark: SparkSession, base: str) -> DataFrame:
-    return TR.train_and_select(spark, _engineered(spark, base)).results
+    return _select_model(spark, base).results
+
+
+def explain_best_purchase_model(spark: SparkSession, base: str) -> DataFrame:
+    """What each feature added to the selected model's score, for every test purchase.
+
+    Uses the model that ``train_and_select`` saved for these files in this run, or has
+    it select one.  The attributions are stored for the attribution reports."""
+    stored = _SELECTED.get(_purchase_version(spark, base))
+    if not stored or not all(path_exists(spark, path) for path in stored):
+        _select_model(spark, base)
+    model_path, test_path = _SELECTED[_purchase_version(spark, base)]
+    model = ML.FraudModel.load(spark, model_path)
+    out = new_output_dir(spark, "purchase_attributions")
+    XR.explain_scores(spark, model, spark.read.parquet(test_path), "txn_id").select(
+        F.col("row_id").alias("txn_id"), "feature", F.lit(model.name).alias("model"), "value", "phi",
+        "base_value", "score").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def time_based_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Train both purchase models on past quarters and test them on the next one."""
+    return TR.validate_over_time(spark, _geo_purchases(spark, base))
 
 
 def model_save_load(spark: SparkSession, base: str) -> DataFrame:
-    sel = TR.train_and_select(spark, _engineered(spark, base))
+    sel = _select_model(spark, base)
     test = spark.read.parquet(sel.test_path)
     before = sel.best.score(test, ["txn_id"])
     other = spark.newSession()
@@ -728,10 +756,21 @@ def refresh_with_resume(spark: SparkSession, base: str) -> DataFrame:
     return RF.refresh(spark, base)
 
 
-def stream_enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
+def _stream_folder(spark: SparkSession, base: str, name: str) -> str:
     # the same input folder finds its checkpoint again, so a later call takes up new files only
-    name = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
-    out = f"{checkpoint_root(spark).rstrip('/')}/enriched_stream-{name}"
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{source}"
+
+
+def stream_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Bring every account's purchase statistics up to date with the purchases that arrived."""
+    out = _stream_folder(spark, base, "user_profiles")
+    SP.start_profiles(spark, T.table_path(base, "fraud_txn"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return SP.current_profiles(spark, f"{out}/table")
+
+
+def stream_enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
+    out = _stream_folder(spark, base, "enriched_stream")
     q = ST.start_enrichment(spark, T.table_path(base, "fraud_txn"), T.ip_ranges(spark, base),
                             f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()

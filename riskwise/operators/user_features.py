@@ -86,6 +86,11 @@ def user_profile(rows: DataFrame, user: str = "user_id", time: str = "purchase_t
     ]
     aggs += [F.count_distinct(e).cast("bigint").alias(name) for name, e in distinct.items()]
     prof = rows.groupBy(user).agg(*aggs)
+    return with_lifetime(prof)
+
+
+def with_lifetime(prof: DataFrame) -> DataFrame:
+    """Days from a user's first to last purchase, one at least, and purchases per day."""
     life = elapsed_seconds(F.col("first_transaction"), F.col("last_transaction")) / 86400.0
     lifetime = F.when(F.col("first_transaction").isNull(), F.lit(1.0)).otherwise(
         F.greatest(life, F.lit(1.0)))
@@ -144,18 +149,20 @@ def high_value_threshold(profile: DataFrame, q: float = 0.95) -> DataFrame:
 def user_features(rows: DataFrame, user: str = "user_id", time: str = "purchase_time",
                   amount: str = "purchase_value", row_id: str = "txn_id",
                   country: str | None = "country", gaps: bool = True,
-                  high_value: bool = True, statistics: list[str] | None = None) -> DataFrame:
+                  high_value: bool = True, statistics: list[str] | None = None,
+                  known: Column | None = None) -> DataFrame:
     """Rows with the previous-gap, frequency, velocity, diversity, spend,
     high-value and multi-identity features.  ``gaps`` and ``high_value`` can
     be turned off when a caller needs neither the ordered scan nor the
     threshold.  With ``statistics`` only those per-user columns, and the features
-    that follow from them, are computed."""
+    that follow from them, are computed.  With the condition ``known`` the per-user
+    columns draw only on rows that meet it, and are NULL for users without such a row."""
     base = with_previous_gap(rows, user, time, row_id) if gaps else rows
     # stored once: the profile aggregate and the join both read these rows
     gapped = cut_lineage(base, "gapped_purchases")
     # the profile has one row per user; storing it lets the threshold, the
     # hot-user check and the join read it instead of re-aggregating the rows
-    profile = user_profile(gapped, user, time, amount, country)
+    profile = user_profile(gapped if known is None else gapped.where(known), user, time, amount, country)
     if statistics is not None:
         profile = profile.select(user, *dict.fromkeys(["total_transactions", *statistics]))
     profile = cut_lineage(profile)

@@ -9,6 +9,7 @@ are saved below the session's checkpoint folder and reused within a run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from riskwise.operators import models as ML
 from riskwise.operators.cleaning import fit_medians, impute_median
 from riskwise.operators.resampling import rebalance
 from riskwise.operators.sampling import stratified_split
+from riskwise.plans.features import engineer_features
 from riskwise.session import checkpoint_root, cut_lineage, new_output_dir, path_exists
 from riskwise.sources.schemas import CARD_FEATURES
 
@@ -85,6 +87,13 @@ class Selection:
     test_path: str
 
 
+def evaluate(model: ML.FraudModel, test: DataFrame) -> DataFrame:
+    """The model's confusion counts, F1 and average precision on labelled purchases."""
+    scored = model.score(test, ["class"]).select(F.lit(model.name).alias("model"), F.col("class").alias("label"), "score")
+    precision = M.average_precision(M.pr_curve(scored, model="model"), model="model")
+    return M.f1_from_counts(M.confusion_matrix(scored, model="model")).join(precision, "model", "left")
+
+
 def train_and_select(spark: SparkSession, engineered: DataFrame) -> Selection:
     """Split engineered purchases, train both weighted models, evaluate them on
     the held-out split, save the test split and the best model."""
@@ -94,16 +103,8 @@ def train_and_select(spark: SparkSession, engineered: DataFrame) -> Selection:
     test_path = new_output_dir(spark, "purchase_test_split")
     split.where(F.col("split") == "test").write.parquet(test_path)
     test = spark.read.parquet(test_path)
-    results, models = [], {}
-    for kind in (ML.LOGISTIC, ML.FOREST):
-        model = ML.train(train, features, "class", kind)
-        models[kind] = model
-        scored = model.score(test, ["txn_id", "class"]).select(
-            F.lit(kind).alias("model"), F.col("class").alias("label"), "score")
-        cm = M.confusion_matrix(scored, model="model")
-        ap = M.average_precision(M.pr_curve(scored, model="model"), model="model")
-        results.append(M.f1_from_counts(cm).join(ap, "model", "left"))
-    table = results[0].unionByName(results[1])
+    models = {kind: ML.train(train, features, "class", kind) for kind in (ML.LOGISTIC, ML.FOREST)}
+    table = reduce(DataFrame.unionByName, [evaluate(model, test) for model in models.values()])
     board = M.leaderboard(table.select("model", "tn", "fp", "fn", "tp"),
                           table.select("model", "average_precision"),
                           model="model", order_hint=ML.MODEL_ORDER)
@@ -120,6 +121,34 @@ def train_and_select(spark: SparkSession, engineered: DataFrame) -> Selection:
     return Selection(out, models[best_kind], best_path, test_path)
 
 
+def validate_over_time(spark: SparkSession, purchases: DataFrame) -> DataFrame:
+    """How both models would have done in use: for each quarter but the first, they are
+    trained on all earlier quarters and tested on it.
+
+    Per-user features draw only on the training quarters, so that no row knows the
+    future; users without an earlier purchase get the training medians.  Purchases
+    without a time are left out.  One row per (test_quarter, model); the measures are
+    NULL where the training rows hold a single class."""
+    quarter = F.concat_ws("-Q", F.year("purchase_time"), F.quarter("purchase_time"))
+    rows = cut_lineage(purchases.where("purchase_time IS NOT NULL").withColumn("_quarter", quarter), "by_quarter")
+    results = []
+    for tested in sorted(r[0] for r in rows.select("_quarter").distinct().collect())[1:]:
+        known = F.col("_quarter") < tested
+        fold = cut_lineage(engineer_features(rows.where(F.col("_quarter") <= tested), known), "fold")
+        train, test = fold.where(known), fold.where(~known)
+        sizes = {(r["known"], r["class"]): r["count"]
+                 for r in fold.groupBy(known.alias("known"), "class").count().collect()}
+        counts = [sum(n for (early, _), n in sizes.items() if early == side) for side in (True, False)]
+        single = len([label for early, label in sizes if early]) < 2
+        for kind in (ML.LOGISTIC, ML.FOREST):
+            found = None if single else evaluate(
+                ML.train(train, purchase_feature_columns(fold), "class", kind), test).first()
+            results.append((tested, kind, *counts, sizes.get((False, 1), 0),
+                            *((found["f1"], found["average_precision"]) if found else (None, None))))
+    return spark.createDataFrame(results, "test_quarter string, model string, train_rows bigint, test_rows bigint, "
+                                          "test_fraud bigint, f1 double, average_precision double")
+
+
 @dataclass
 class TrainingSet:
     train: DataFrame

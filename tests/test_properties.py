@@ -198,7 +198,7 @@ def test_tree_shap_matches_brute_force():
           3: ([3, 0], -1, -1, None, None), 4: ([1, 1], -1, -1, None, None)}
     t2 = {0: ([5, 5], 1, 2, 2, 0.0), 1: ([1, 4], -1, -1, None, None),
           2: ([4, 1], 3, 4, 0, 2.0), 3: ([1, 1], -1, -1, None, None), 4: ([3, 0], -1, -1, None, None)}
-    trees = [SH._tree_paths(t1), SH._tree_paths(t2)]
+    trees = [SH.tree_leaves(t1), SH.tree_leaves(t2)]
     xs = np.array([[0.0, 1.0, -1.0], [1.0, 2.0, 1.0], [3.0, 0.0, 0.5]])
     phi, base = SH.tree_shap_batch(xs, trees, 3)
     for r, x in enumerate(xs):
@@ -220,8 +220,8 @@ def test_kernel_shap_exact_for_few_features():
         mixed = np.array([[x[j] if j in subset else bg[j] for j in range(4)] for bg in background])
         return predict(mixed).mean()
 
-    phi, base = SH.kernel_shap_row(x, background, predict)
-    assert phi == pytest.approx(_shapley(v, 4), abs=1e-12)
+    phi, base = SH.kernel_shap_batch(x[None, :], background, predict, *SH.coalitions(4))
+    assert phi[0] == pytest.approx(_shapley(v, 4), abs=1e-12)
     assert base == pytest.approx(v(set()), abs=1e-12)
 
 
@@ -230,10 +230,31 @@ def test_sampled_kernel_shap_adds_up():
     d = 14
     predict = SH.logistic_predictor(rnd.normal(size=d), -0.2)
     background = rnd.normal(size=(20, d))
-    x = rnd.normal(size=d)
-    phi, base = SH.kernel_shap_row(x, background, predict, samples=512)
-    full = predict(np.where(np.ones(d, dtype=bool)[None, :], x[None, :], background)).mean()
-    assert base + phi.sum() == pytest.approx(full, abs=1e-9)
+    x = rnd.normal(size=(150, d))
+    phi, base = SH.kernel_shap_batch(x, background, predict, *SH.coalitions(d, samples=512))
+    assert base + phi.sum(axis=1) == pytest.approx(predict(x), abs=1e-9)
+    # one coalition sample serves all rows, and other predictors get the same values
+    single, _ = SH.kernel_shap_batch(x[:3], background, lambda rows: predict(rows), *SH.coalitions(d, samples=512))
+    assert single == pytest.approx(phi[:3], abs=1e-9)
+
+
+def test_deep_paths_match_brute_force():
+    # one path that splits on eleven features, some twice: more than have all patterns computed
+    splits = [(f, 0.0) for f in range(11)] + [(3, 1.0), (5, 1.0)]
+    nodes = {}
+    for depth, (feature, threshold) in enumerate(splits):
+        weight = 2.0 * (len(splits) - depth) + 1
+        nodes[2 * depth] = ([weight, 1.0 + len(splits) - depth], 2 * depth + 1, 2 * depth + 2, feature, threshold)
+        nodes[2 * depth + 1] = ([2.0, 1.0] if depth % 2 else [1.0, 1.0], -1, -1, None, None)
+    nodes[2 * len(splits)] = ([1.0, 4.0], -1, -1, None, None)
+    for depth in reversed(range(len(splits))):      # a node weighs what its children weigh
+        children = [nodes[2 * depth + 1][0], nodes[2 * depth + 2][0]]
+        nodes[2 * depth] = ([sum(c) for c in zip(*children)], *nodes[2 * depth][1:])
+    x = np.random.default_rng(3).normal(0.8, 1, size=(2, 11))
+    phi, base = SH.tree_shap_batch(x, [SH.tree_leaves(nodes)], 11)
+    for row, found in zip(x, phi):
+        assert found == pytest.approx(_shapley(lambda s: _brute_tree_value(nodes, 0, row, s), 11), abs=1e-12)
+        assert base + found.sum() == pytest.approx(_brute_tree_value(nodes, 0, row, set(range(11))), abs=1e-12)
 
 
 def test_median_paths_agree(spark):
