@@ -36,8 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    repeated = near_dups.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep the first document of each group whose shingle sets are at least 80 % alike."""
+    repeated = near_dups.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -27,16 +27,16 @@ from riskwise.operators.components import connected_components
 from riskwise.session import cut_lineage
 
 SHINGLE = 5
-#: Registers of a sketch, cut into bands of ``ROWS``: a pair at similarity 0.85 shares no
-#: band once in 30 million times.
+#: Registers of a sketch, cut into bands of ``ROWS``: a pair at similarity 0.8 shares no
+#: band once in 20 million times.
 REGISTERS = 128
 ROWS = 4
 #: Registers count in steps of this base, from minima scaled by ``SCALE``.
 STEP = 1.001
 SCALE = 20.0
-#: How far below the threshold an estimate may lie for the pair still to be verified:
-#: over four standard deviations of the estimate.
-MARGIN = 0.14
+#: How many of its standard deviations an estimate may lie below the threshold for the pair
+#: still to be verified.
+DEVIATIONS = 4.5
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64))
@@ -115,6 +115,11 @@ def estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: n
     return np.take_along_axis(grid, score.argmax(axis=-1)[..., None], axis=-1)[..., 0]
 
 
+def lowest_estimate(threshold: float) -> float:
+    """The estimate from which on a pair is verified."""
+    return threshold - DEVIATIONS * math.sqrt(threshold * (1 - threshold) / REGISTERS)
+
+
 def _dealt(members: DataFrame, group: str, block: int) -> DataFrame:
     """Deal the rows of every ``group`` of over ``block`` (its ``size``) to several tasks,
     one for each pair of its blocks, so that any two rows meet in one of them."""
@@ -137,6 +142,8 @@ def likely_families(members: DataFrame, threshold: float, block: int = 2_000) ->
 
     ``members`` has ``band``, ``id``, ``component``, ``n_shingles``, ``registers`` and the
     band's ``size``."""
+    lowest = lowest_estimate(threshold)
+
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         groups = table["component"].to_numpy()
@@ -148,10 +155,10 @@ def likely_families(members: DataFrame, threshold: float, block: int = 2_000) ->
                                     & (np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])))
             # the estimate lies close to the share of equal registers, which is quicker to find
             equal = (rows[others] == rows[i]).mean(axis=1)
-            others = others[equal >= threshold - MARGIN - 0.03]
+            others = others[equal >= lowest - 0.03]
             if len(others):
                 close = estimate(rows[i][None, :], rows[others], np.full(len(others), sizes[i]), sizes[others])
-                roots = np.unique(root[np.append(others[close >= threshold - MARGIN], i)])
+                roots = np.unique(root[np.append(others[close >= lowest], i)])
                 root[np.isin(root, roots)] = roots[0]
         return _spanning(root, ids)
 
@@ -197,6 +204,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     included, and ``kept`` marks that document.  A null text and one without words
     have no shingles and are linked with nothing.  Keys must be unique integers."""
     threshold = percent / 100
+    lowest = lowest_estimate(threshold)
     sketches = cut_lineage(sketch(docs, key, text), "sketches")
     filled = sketches.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("set_id").agg(
@@ -222,7 +230,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
                 sides = [np.frombuffer(b"".join(batch[f"r_{s}"].to_pylist()), dtype="<u2")
                          .reshape(batch.num_rows, -1) for s in "ab"]
                 sizes = [batch[f"n_{s}"].to_numpy().astype(float) for s in "ab"]
-                yield batch.select(["a", "b"]).filter(pa.array(estimate(*sides, *sizes) >= threshold - MARGIN))
+                yield batch.select(["a", "b"]).filter(pa.array(estimate(*sides, *sizes) >= lowest))
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = cut_lineage(_sets_of(texts, places.select("id").distinct()), "sets")

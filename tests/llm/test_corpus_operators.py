@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from riskwise.llm import (bpe, licenses, line_dedup, mixing, near_dups, passage_dedup, pseudonyms,
                           quality, substring_dedup, vector_search)
 
@@ -125,6 +126,15 @@ def test_near_duplicates(docs, empty):
     assert near_dups.near_duplicates(empty).collect() == []
 
 
+def test_pipeline_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(54)]
+    texts = [words, words[:-5] + [f"v{i}" for i in range(5)],       # 45 of 55 shingles are shared
+             words[:-7] + [f"u{i}" for i in range(7)]]              # 43 of 57
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_repeated_lines(docs, empty):
     seen: set[tuple] = set()
     expected = {}
