@@ -3,12 +3,15 @@
 Each curve projects the vectors onto a few random directions, shifts them and
 orders them along a Hilbert curve, on which neighbours tend to stay close.  Spark
 sorts each order by range; a query is compared with the vectors in its stretch of
-the order and in the two beside it, and the best of all curves are merged and
-ranked by the exact distance.
+the order and in those beside it, and the best of all curves are merged and
+ranked by the exact distance.  How many stretches that are follows from the number
+of vectors: vectors without clusters are found in a share of the table, not in a
+fixed number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +21,12 @@ from pyspark.sql import functions as F
 
 from riskwise.session import cut_lineage
 
+#: Comparisons of a query, over all curves, as a share of the number of vectors.  Some of them
+#: meet the same vector again; 0.9 finds over nine in ten true neighbours even without clusters.
+SHARE = 0.9
+#: About so many vectors, at most, show how far the projections spread.
+SAMPLE = 2_000
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Position along the Hilbert curve of points given by whole coordinates of ``bits``
@@ -54,6 +63,22 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return whole.where(F.size("vector") == (sizes.n if sizes else 0))
 
 
+def projection(seed: int, curve: int, size: int, used: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``used`` directions of a curve, as columns, and its shift along each."""
+    random = np.random.default_rng([seed, curve])
+    return np.linalg.qr(random.normal(size=(size, size)))[0][:, :used], random.random(used)
+
+
+def spread(projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower end and width of the range of each column that the curve resolves: the middle
+    nine tenths and half as much on either side, so that single far vectors do not widen it."""
+    low, high = np.quantile(projected, [0.05, 0.95], axis=0)
+    flat = high <= low
+    low, high = np.where(flat, projected.min(axis=0), low), np.where(flat, projected.max(axis=0), high)
+    width = np.where(high > low, high - low, 1.0)
+    return low - width / 2, 2 * width
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 10, curves: int = 16, stretch: int = 2_000,
             dimensions: int = 7, bits: int = 8, seed: int = 11, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
@@ -61,15 +86,19 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, curves: int = 16, st
     every row that the SQL condition ``is_query`` (on ``id``) picks, by Euclidean
     distance, ties to the smaller id; a query is never its own neighbour.
 
-    Work and memory per query are the same at any size: ``curves`` comparisons with
-    three stretches of ``stretch`` vectors.  Fewer vectors than two stretches are
-    compared whole.  Vectors that ``usable`` drops take no part; no usable vector
-    gives no rows."""
+    On each of ``curves`` curves a query is compared with its own stretch of ``stretch``
+    vectors and with as many on either side, one at least, as make ``SHARE`` of all
+    vectors together, so work per query grows with the table.  A task holds one stretch
+    and the queries that reach it.  Fewer vectors than two stretches are compared whole.
+    Vectors that ``usable`` drops take no part; no usable vector gives no rows."""
     table = cut_lineage(usable(vectors, key, vector), "vectors")
-    spread = table.agg(F.max(F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")).alias("far"),
-                       F.max(F.size("vector")).alias("size")).first()
-    far, size = float(spread.far or 1.0), int(spread.size or 1)
+    total = table.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("size")).first()
+    size = int(total["size"] or 1)
     used = min(dimensions, size)
+    reach = max(1, math.ceil((SHARE * total.n / (curves * stretch) - 1) / 2))
+    sample = table.where(F.pmod(F.xxhash64("id"), F.lit(total.n // SAMPLE + 1)) == 0).select("vector").toArrow()
+    seen = np.stack(sample["vector"].to_numpy()) if sample.num_rows else np.zeros((1, size))
+    ranges = [spread(seen @ projection(seed, curve, size, used)[0]) for curve in range(curves)]
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,9 +106,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, curves: int = 16, st
                 continue
             points = np.stack(batch["vector"].to_numpy(zero_copy_only=False))
             for curve in range(curves):
-                random = np.random.default_rng([seed, curve])
-                axes = np.linalg.qr(random.normal(size=(size, size)))[0][:, :used]
-                moved = (points @ axes / far + 1) / 4 + random.random(used) / 2
+                axes, shift = projection(seed, curve, size, used)
+                low, width = ranges[curve]
+                moved = (np.clip((points @ axes - low) / width, 0, 1) + shift) / 2
                 cells = np.clip(moved * (1 << bits), 0, (1 << bits) - 1).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(points), curve, dtype=np.int32)), pa.array(hilbert_keys(cells, bits)),
@@ -98,7 +127,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, curves: int = 16, st
               .select("curve", "id", F.floor((F.col("_row") + F.col("_shift")) / stretch).alias("block")))
     asking = F.expr(is_query)
     own = placed.select("curve", "block", "id", F.lit(False).alias("asks"))
-    asked = placed.where(asking).select("curve", F.explode(F.expr("array(block - 1, block, block + 1)")).alias("block"),
+    asked = placed.where(asking).select("curve", F.explode(F.expr(f"sequence(block - {reach}, block + {reach})")).alias("block"),
                                         "id", F.lit(True).alias("asks"))
     members = own.unionByName(asked).join(table, "id")
 

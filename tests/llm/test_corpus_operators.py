@@ -232,6 +232,19 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.nearest(table.limit(0), "id % 100 = 0").collect() == []
 
 
+@pytest.mark.parametrize("length", [1, 1e6])
+def test_vector_search_recall_on_many_stretches_and_beside_a_far_vector(spark, length):
+    points = np.random.default_rng(3).normal(size=(4000, 24))
+    points[1] *= length
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, "id % 100 = 0", stretch=40).collect()}
+    hits = 0
+    for query in range(0, 4000, 100):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        hits += sum((query, int(i)) in found for i in np.argsort(distance)[1:11])
+    assert hits >= 0.9 * 400
+
+
 def test_pseudonyms_keep_format_and_return(spark):
     text = ("Mail jo.doe27@example.com from 10.0.3.255 on 2024-02-29, 3/4/1999 or 31/12/2020; "
             "card 4111 1111 1111 1111, phone +1 (212) 555-0199, 123-45-6789, GB82 WEST 1234 5698 7654 32.")
