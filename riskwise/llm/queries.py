@@ -52,7 +52,8 @@ def balanced_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the runs of three or more lines that an earlier place has.
+    """Documents without the runs of three or more lines, or of 50 or more words, that an
+    earlier place has.
 
     Rows are whole documents with the shortened ``text`` and ``n_removed_lines``."""
     return line_dedup.remove_repeated_runs(read_table(spark, folder, "documents"))

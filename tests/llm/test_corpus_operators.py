@@ -141,10 +141,12 @@ def test_repeated_lines(docs, empty):
     for i, text in sorted(corpus().items()):
         lines = (text or "").split("\n")
         filled, gone = [k for k, line in enumerate(lines) if WORD.search(line)], set()
-        for at in range(len(filled) - 2):
-            run = tuple(lines[k] for k in filled[at:at + 3])
+        for n, at in [(n, at) for n in (1, 2, 3) for at in range(len(filled) - n + 1)]:
+            run = tuple(lines[k] for k in filled[at:at + n])
+            if n < 3 and len(words_of(" ".join(run))) < 50:
+                continue
             if run in seen:
-                gone.update(filled[at:at + 3])
+                gone.update(filled[at:at + n])
             seen.add(run)
         expected[i] = (text if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     found = line_dedup.remove_repeated_runs(docs)
@@ -153,6 +155,16 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.remove_repeated_runs(empty).collect() == []
 
 
+def test_repeated_passages_on_one_or_two_lines(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
+    half, rest = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(20))
+    texts = [f"{long}\n{short}", f"one\n{long}\ntwo", long, f"{short}\nthree", f"{half}\n{rest}", f"{half}\n\n{rest}\nfour"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.remove_repeated_runs(table).collect()}
+    assert found == {0: (texts[0], 0), 1: ("one\ntwo", 1), 2: ("", 1), 3: (texts[3], 0), 4: (texts[4], 0),
+                     5: ("\nfour", 2)}
+
+
 def test_text_statistics_and_rules(spark, docs, empty):
     for row in quality.text_statistics(docs).collect():
         words = words_of(corpus()[row.doc_id])
