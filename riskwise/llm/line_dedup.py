@@ -2,10 +2,10 @@
 
 Every line is hashed.  Of each window of ``run`` consecutive lines the smallest
 hash is selected as its fingerprint, so two places that share such a window are
-sure to share a fingerprint.  Fingerprints found at two places or more are
-extended both ways, over all windows that selected them, and the windows that
-also stand at an earlier place are deleted from the later one.  Shorter runs, down
-to a single line, are windows too if they hold a whole passage of words.
+sure to share a fingerprint.  Windows whose fingerprint is found more than once are
+compared by the hash of their lines, and those that also stand at an earlier place
+are deleted from the later one.  Shorter runs, down to a single line, are windows
+too if they hold a whole passage of words.
 """
 
 from __future__ import annotations
