@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.llm import (bpe, line_dedup, mixing, near_dups, passage_dedup, pseudonyms, quality,
+from riskwise.llm import (bpe, collocations, line_dedup, mixing, near_dups, passage_dedup, pseudonyms, quality,
                           substring_dedup, vector_search)
 from riskwise.llm.tables import read_table
 from riskwise.session import cut_lineage
@@ -98,3 +98,11 @@ def pseudonymised(spark: SparkSession, folder: str, key: bytes = b"replace by a
     Rows are whole documents with ``n_pseudonyms``.  Pass a secret ``key``: whoever has
     it can turn the pseudonyms back."""
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together the most.
+
+    ``lang``, ``rank``, ``phrase``, its count ``a``, those of its parts (``l``, ``r``), the language's
+    ``n`` words and the ``score``."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
