@@ -29,19 +29,22 @@ FEATURES = {
 }
 
 
-def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    carry: str | None = None) -> DataFrame:
     """One row of counts per document; a null text has no words and all counts 0.
+    ``carry`` names a column to keep beside them.
 
     ``n_repeat_words`` counts the words that lie in a window of five words found
     twice or more in the text.  Windows are compared by 64-bit hashes; their sorted
     positions give the covered words without comparing windows pairwise."""
-    base = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    kept = [key, carry] if carry else [key]
+    base = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("_text"))
     words = base.select(
-        key, "_text",
+        *kept, "_text",
         F.expr(rf"regexp_extract_all(_text, r'{WORD}', 0)").alias("_words"),
         F.expr(r"filter(split(_text, '\n'), line -> line rlike r'[^\x20\x09-\x0D]')").alias("_lines"))
     hashed = words.select(
-        key, "_text", "_words", "_lines",
+        *kept, "_text", "_words", "_lines",
         F.expr("transform(_words, word -> xxhash64(word))").alias("_hashes"))
     windows = hashed.select(
         "*", F.expr("""if(size(_hashes) < 6, array(), transform(sequence(0, size(_hashes) - 5), i -> xxhash64(
@@ -56,7 +59,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         filter(_placed, (w, k) -> coalesce(get(_placed, k - 1).h = w.h, false)
                                or coalesce(get(_placed, k + 1).h = w.h, false)), w -> w.i))""").alias("_starts"))
     return starts.select(
-        key,
+        *kept,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.expr(r"regexp_count(_text, r'[#*$%&|<>]')").cast("long").alias("n_symbols"),

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwise.session import new_output_dir
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,6 +41,16 @@ def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 2_000_000,
         yield ids, texts
 
 
+def in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Store ``rows`` in the shared folder, bucketed by ``key``: joins on it shuffle the other side only."""
+    spark, buckets = rows.sparkSession, shuffle_width(rows.sparkSession)
+    path = new_output_dir(spark, "buckets")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    (rows.repartition(buckets, key).write.format("parquet").option("path", path)
+     .bucketBy(buckets, key).saveAsTable(name))
+    return spark.table(name)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
