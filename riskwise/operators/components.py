@@ -12,19 +12,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that it is connected with, for every end
     of the edges (``a``, ``b``).
 
-    Each round gives a vertex the smallest label among its neighbours and itself, then
-    the label of that label, so that the number of rounds grows with the logarithm of
-    the longest path.  Every round is stored, and a lost executor costs one round."""
+    Every vertex points to a smaller one of its component, which makes trees.  A round finds
+    the smallest grandparent among a vertex's neighbours and hooks both the vertex and its
+    parent to it, so that whole trees merge, and lets everybody point to its grandparent.  A
+    path of n vertices in any order takes about log2(n) + 3 rounds.  Every round is stored,
+    and a lost executor costs one round."""
     both = cut_lineage(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
     labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("_near"))
-                         .select("id", F.least("id", "_near").alias("component")), "labels")
+                         .select("id", F.least("id", "_near").alias("parent")), "labels")
     while True:
-        near = (both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("_near")))
-        step = labels.join(near, labels.id == near.a).select("id", "component", F.least("component", "_near").alias("_new"))
-        roots = labels.select(F.col("id").alias("_new"), F.col("component").alias("_root"))
-        moved = cut_lineage(step.join(roots, "_new").select(
-            "id", F.least("_new", "_root").alias("component"),
-            (F.least("_new", "_root") < F.col("component")).alias("_changed")), "labels")
-        labels = moved.select("id", "component")
+        over = labels.select(F.col("id").alias("parent"), F.col("parent").alias("_grand"))
+        pointed = labels.join(over, "parent")
+        near = (both.join(pointed.select(F.col("id").alias("b"), "_grand"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("_grand").alias("_near")))
+        offers = near.unionByName(near.join(labels, "id").select(F.col("parent").alias("id"), "_near"))
+        step = pointed.join(offers.groupBy("id").agg(F.min("_near").alias("_near")), "id")
+        moved = cut_lineage(step.select(
+            "id", F.least("parent", "_grand", "_near").alias("_new"), "parent").select(
+            "id", F.col("_new").alias("parent"), (F.col("_new") < F.col("parent")).alias("_changed")), "labels")
+        labels = moved.select("id", "parent")
         if moved.where("_changed").isEmpty():
-            return labels
+            return labels.withColumnRenamed("parent", "component")
