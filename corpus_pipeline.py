@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from riskwise.llm import bpe, line_dedup, mixing, near_dups, quality
 from riskwise.llm.queries import RANKS_FILE
-from riskwise.llm.tables import read_table
+from riskwise.llm.tables import in_buckets, read_table
 from riskwise.session import cut_lineage
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    statistics = cut_lineage(quality.text_statistics(docs), "statistics")
-    rules = quality.learn_rules(statistics, read_table(spark, folder, "labels"))
-    rejected = quality.judge(statistics, rules).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that the quality rules reject.  The documents are stored beside their
+    statistics, so that the verdict is a filter and no text is shuffled."""
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    statistics = cut_lineage(quality.text_statistics(whole, carry="document"), "statistics")
+    rules = quality.learn_rules(statistics.drop("document"), read_table(spark, folder, "labels"))
+    return quality.judge(statistics, rules).where("kept").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +37,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose shingle sets are at least 80 % alike."""
+    """Keep the first document of each group whose shingle sets are at least 80 % alike.  The
+    documents are stored in buckets of their id, so that both joins on it leave texts in place."""
+    docs = in_buckets(docs, "doc_id")
     repeated = near_dups.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
