@@ -330,7 +330,7 @@ def pairwise_pearson(df: DataFrame, columns: list[str],
         g[r["i"]] = r["v"]
     g = g.reshape(3 * d, 3 * d)
     idx = {c: i for i, c in enumerate(columns)}
-    out = []
+    out, flat = [], []
     for a, b in pairs:
         i, j = idx[a], idx[b]
         n = g[2 * d + i, 2 * d + j]
@@ -342,10 +342,29 @@ def pairwise_pearson(df: DataFrame, columns: list[str],
             sxx = qa - sa * sa / n
             syy = qb - sb * sb / n
             sxy = pab - sa * sb / n
-            if sxx > 0 and syy > 0:
+            if sxx <= 1e-9 * qa or syy <= 1e-9 * qb:
+                flat.append((a, b))
+            else:
                 r = float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
         out.append((a, b, r))
-    return out
+    exact = _exact_pearson(cast, flat)
+    return [(a, b, exact.get((a, b), r)) for a, b, r in out]
+
+
+def _exact_pearson(df: DataFrame, pairs: list[tuple[str, str]],
+                   at_once: int = 100) -> dict[tuple[str, str], float | None]:
+    """Pearson r of pairs with a column that is constant or nearly so: rounding hides
+    the difference in sums, while the smallest and largest value tell it."""
+    found = {}
+    for begin in range(0, len(pairs), at_once):
+        part = pairs[begin:begin + at_once]
+        ends = [(f"if({ident(b)} IS NULL, NULL, {ident(a)})", f"if({ident(a)} IS NULL, NULL, {ident(b)})") for a, b in part]
+        row = df.selectExpr(*[
+            f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN "
+            f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})) END AS r{i}"
+            for i, (x, y) in enumerate(ends)]).first()
+        found.update({pair: row[f"r{i}"] for i, pair in enumerate(part)})
+    return found
 
 
 def target_correlations(df: DataFrame, columns: list[str], target: str) -> DataFrame:
