@@ -198,7 +198,7 @@ def test_tree_shap_matches_brute_force():
           3: ([3, 0], -1, -1, None, None), 4: ([1, 1], -1, -1, None, None)}
     t2 = {0: ([5, 5], 1, 2, 2, 0.0), 1: ([1, 4], -1, -1, None, None),
           2: ([4, 1], 3, 4, 0, 2.0), 3: ([1, 1], -1, -1, None, None), 4: ([3, 0], -1, -1, None, None)}
-    trees = [SH.tree_leaves(t1), SH.tree_leaves(t2)]
+    trees = [SH.tree_root(t1), SH.tree_root(t2)]
     xs = np.array([[0.0, 1.0, -1.0], [1.0, 2.0, 1.0], [3.0, 0.0, 0.5]])
     phi, base = SH.tree_shap_batch(xs, trees, 3)
     for r, x in enumerate(xs):
@@ -251,7 +251,7 @@ def test_deep_paths_match_brute_force():
         children = [nodes[2 * depth + 1][0], nodes[2 * depth + 2][0]]
         nodes[2 * depth] = ([sum(c) for c in zip(*children)], *nodes[2 * depth][1:])
     x = np.random.default_rng(3).normal(0.8, 1, size=(2, 11))
-    phi, base = SH.tree_shap_batch(x, [SH.tree_leaves(nodes)], 11)
+    phi, base = SH.tree_shap_batch(x, [SH.tree_root(nodes)], 11)
     for row, found in zip(x, phi):
         assert found == pytest.approx(_shapley(lambda s: _brute_tree_value(nodes, 0, row, s), 11), abs=1e-12)
         assert base + found.sum() == pytest.approx(_brute_tree_value(nodes, 0, row, set(range(11))), abs=1e-12)
