@@ -63,7 +63,10 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3, key: str = "doc_id", tex
     lines all go becomes empty.  Keys must be unique and not null."""
     hits = (repeated_windows(docs, run, key, text, passage).groupBy(key)
             .agg(F.collect_list(F.struct("start", "lines")).alias("_starts")))
-    joined = docs.drop("n_removed_lines").join(hits, key, "left")
+    columns = [name for name in docs.columns if name != "n_removed_lines"]
+    # the other columns travel in one, so that none of them meets a name used here
+    rest = F.struct(*[F.col(f"`{name}`") for name in columns if name != text])
+    joined = docs.select(F.col(key), F.col(text), rest.alias("_rest")).join(hits, key, "left")
     numbered = joined.select(
         "*", F.expr(rf"if(_starts is null, null, split({text}, '\n'))").alias("_lines"))
     placed = numbered.select("*", F.expr(
@@ -76,7 +79,6 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3, key: str = "doc_id", tex
     # arrays above and evaluate them anew for every line
     out = F.struct(F.when(F.col("_starts").isNull(), F.col(text)).otherwise(kept).alias("text"),
                    F.when(F.col("_starts").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n"))
-    columns = [name for name in docs.columns if name != "n_removed_lines"]
-    shorter = gone.select(*[name for name in columns if name != text], F.explode(F.array(out)).alias("_out"))
-    return shorter.select(*[F.col("_out.text").alias(text) if name == text else F.col(name) for name in columns],
+    shorter = gone.select("_rest", F.explode(F.array(out)).alias("_out"))
+    return shorter.select(*[F.col("_out.text").alias(text) if name == text else F.col(f"_rest.`{name}`") for name in columns],
                           F.col("_out.n").alias("n_removed_lines"))

@@ -66,10 +66,12 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id",
     Rows with equal keys are repeated alike.  Columns of those two names are
     replaced."""
     docs = docs.drop("copy", "position")
-    counted = join_by_key(docs, rates.select(F.col(source), F.col("rate").alias("_rate")), source, key)
+    # whole rows travel in one column, so that none of theirs meets a name used here
+    rows = docs.select(F.col(key), F.col(source), F.struct(*docs.columns).alias("_row"))
+    counted = join_by_key(rows, rates.select(F.col(source), F.col("rate").alias("_rate")), source, key)
     times = counted.withColumn("_times", poisson_count("_rate", key, seed)).where("_times > 0")
     copies = (times.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
               .withColumn("position", F.xxhash64(F.lit(seed + 1), key, "copy"))
-              .drop("_rate", "_times"))
+              .select("_row", "copy", "position"))
     return (copies.repartition(shuffle_width(docs.sparkSession), "position")
-            .sortWithinPartitions("position", key, "copy"))
+            .sortWithinPartitions("position", F.col(f"_row.`{key}`"), "copy").select("_row.*", "copy", "position"))
