@@ -44,15 +44,15 @@ def test_neighbours_tied_at_the_last_place_follow_the_tie_key(spark):
     assert sorted(r.p_id for r in found) == [100, 101, 102]
 
 
-def test_neighbours_in_a_slab_of_many_blocks(spark, monkeypatch):
-    """A third of the points share the split coordinate's value."""
+def test_neighbours_in_a_cell_of_many_blocks(spark, monkeypatch):
+    """A third of the points are equal."""
     monkeypatch.setattr(neighbors, "ROWS_PER_BLOCK", 40)
     random = np.random.default_rng(6)
     points = np.round(random.normal(size=(450, 3)) * [9, 1, 1], 1)
-    points[::3, 0] = 2.0
+    points[::3] = 2.0
     table = spark.createDataFrame([(i, p.tolist(), i % 2) for i, p in enumerate(points)], "id long, vec array<double>, tie long")
     found = {}
-    for row in neighbors.knn_join(table, table, 4, num_slabs=6).collect():
+    for row in neighbors.knn_join(table, table, 4).collect():
         found.setdefault(row.q_id, {})[row["rank"]] = row.p_id
     for i, point in enumerate(points):
         distance = np.sqrt(((points - point) ** 2).sum(axis=1))

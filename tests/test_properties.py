@@ -112,7 +112,7 @@ def test_knn_join_matches_brute_force(spark):
     df, rows = _points(spark, 60, 10, 4)
     pts = df.select("id", "vec", F.lit(0).cast("long").alias("tie"))
     got = {}
-    for r in N.knn_join(df.select("id", "vec"), pts, 3, num_slabs=4).collect():
+    for r in N.knn_join(df.select("id", "vec"), pts, 3).collect():
         got.setdefault(r["q_id"], []).append((r["rank"], r["p_id"]))
     for qid, qv, _ in rows:
         d = sorted((math.dist(qv, pv), pid) for pid, pv, _ in rows if pid != qid)
