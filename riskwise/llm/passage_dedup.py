@@ -1,10 +1,9 @@
-"""Removal of repeated word passages with a count-min prefilter.
+"""Removal of repeated word passages.
 
-Windows of consecutive words are brought together by their anchors.  Each part of
-the anchors gets a count-min sketch, merged from the sketches of the blocks it came
-from; a sketch never counts too little, so an anchor estimated to occur once does,
-and its windows go no further.  The windows behind the other anchors are then
-grouped exactly.
+Windows of consecutive words are brought together by their anchors, which decide what
+is shuffled.  Within a task, a count-min sketch of its anchors sorts out those that occur
+once: a sketch never counts too little, so none that is repeated is lost.  The windows
+behind the other anchors are then grouped exactly.
 """
 
 from __future__ import annotations
