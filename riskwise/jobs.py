@@ -27,6 +27,7 @@ from riskwise.operators import resampling as RS
 from riskwise.operators import sampling as S
 from riskwise.operators import rings as RI
 from riskwise.operators import user_features as U
+from riskwise.operators import velocity as VE
 from riskwise.operators import validation as V
 from riskwise.operators.cleaning import drop_missing as _drop_missing
 from riskwise.operators.cleaning import impute_median as _impute_median
@@ -281,6 +282,11 @@ def account_rings(spark: SparkSession, base: str) -> DataFrame:
     return RI.account_rings(_purchases(spark, base))
 
 
+def recent_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """What each purchase's account, device and address bought in the last hour, day and week."""
+    return VE.recent_velocity(_purchases(spark, base))
+
+
 def amount_ecdf(spark: SparkSession, base: str) -> DataFrame:
     return R.amount_ecdf(_purchases(spark, base))
 

@@ -145,3 +145,25 @@ def test_stored_training_set(spark, sf0001):
     encoded = jobs.encode_features(spark, sf0001)
     assert encoded.columns == ["txn_id", "class", "split", *names] and encoded.count() == counts["train", 0] + counts[
         "train", 1] + counts["test", 0] + counts["test", 1]
+
+
+def test_velocity_of_a_hot_account_is_summed_in_slices(spark, sf0001, same_rows):
+    whole = jobs.recent_velocity(spark, sf0001).collect()
+    spark.conf.set("riskwise.rowsPerTask", "50")
+    try:
+        same_rows(jobs.recent_velocity(spark, sf0001).collect(), whole)
+    finally:
+        spark.conf.unset("riskwise.rowsPerTask")
+
+
+def test_velocity_counts_ties_and_both_ends(spark):
+    from riskwise.operators.velocity import recent_velocity
+    rows = [(1, 7, "10:00:00", 5.0, "d", "1.2.3.4"), (2, 7, "11:00:00", None, "d", "junk"), (3, 7, "11:00:01", 1.1, None, None),
+            (4, 7, "11:00:01", 2.2, "e", "16909060"), (5, 7, None, 9.0, "d", "1.2.3.4")]
+    table = spark.createDataFrame(rows, "txn_id long, user_id long, t string, purchase_value double, device_id string, ip_address string")
+    timed = table.withColumn("purchase_time", F.expr("cast('2024-03-10 ' || t as timestamp_ntz)"))
+    found = {r.txn_id: r for r in recent_velocity(timed).collect()}
+    assert [found[i].account_purchases_1h for i in range(1, 6)] == [1, 2, 3, 3, None]
+    assert [found[i].account_value_24h for i in range(1, 6)] == [5.0, 5.0, 8.3, 8.3, None]
+    assert [found[i].device_purchases_7d for i in range(1, 6)] == [1, 2, None, 1, None]
+    assert [found[i].address_purchases_24h for i in range(1, 6)] == [1, None, None, 2, None]
