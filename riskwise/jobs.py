@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskwise.functions import calendar as C
 from riskwise.operators import anomalies as AN
 from riskwise.operators import attributions as A
+from riskwise.operators import calibration as CA
 from riskwise.operators import encoding as E
 from riskwise.operators import metrics as M
 from riskwise.operators import monitoring as MO
@@ -26,6 +27,7 @@ from riskwise.operators import models as ML
 from riskwise.operators import resampling as RS
 from riskwise.operators import sampling as S
 from riskwise.operators import rings as RI
+from riskwise.operators import survival as SU
 from riskwise.operators import user_features as U
 from riskwise.operators import velocity as VE
 from riskwise.operators import validation as V
@@ -287,6 +289,11 @@ def recent_velocity(spark: SparkSession, base: str) -> DataFrame:
     return VE.recent_velocity(_purchases(spark, base))
 
 
+def time_to_first_fraud(spark: SparkSession, base: str) -> DataFrame:
+    """The share of accounts without fraud by days since sign-up."""
+    return SU.time_to_first_fraud(T.purchases_raw(spark, base))
+
+
 def amount_ecdf(spark: SparkSession, base: str) -> DataFrame:
     return R.amount_ecdf(_purchases(spark, base))
 
@@ -490,6 +497,11 @@ def monitor_deployed_models(spark: SparkSession, base: str) -> DataFrame:
     return MO.monitor_models(scored.withColumn("month", F.substring(F.col("scored_at").cast("string"), 1, 7)))
 
 
+def calibrated_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely fraud really is at each score of each deployed model."""
+    return CA.calibrated_scores(_labelled_scores(spark, base), new_output_dir(spark, "calibration"))
+
+
 # ---------------------------------------------------------------- attribution reports
 
 def _attributions(spark: SparkSession, base: str) -> DataFrame:

@@ -167,3 +167,25 @@ def test_velocity_counts_ties_and_both_ends(spark):
     assert [found[i].account_value_24h for i in range(1, 6)] == [5.0, 5.0, 8.3, 8.3, None]
     assert [found[i].device_purchases_7d for i in range(1, 6)] == [1, 2, None, 1, None]
     assert [found[i].address_purchases_24h for i in range(1, 6)] == [1, None, None, 2, None]
+
+
+def test_calibration_is_the_closest_rising_function(spark, tmp_path):
+    from pyspark.ml.regression import IsotonicRegressionModel
+    from riskwise.operators.calibration import calibrated_scores
+    random = np.random.default_rng(3)
+    lines = [("b", s, y) for s, y in ((0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1))]
+    lines += [("a", round(float(s), 2), int(random.random() < s ** 2)) for s in random.random(2000)]
+    table = spark.createDataFrame(lines, "model_name string, score double, label int").repartition(5)
+    found = sorted(tuple(r) for r in calibrated_scores(table, f"{tmp_path}/curves").collect())
+    for name in "ab":
+        blocks = []     # (fraud, lines, scores), merged while a later block has a lower share
+        for _, score, n, fraud, _ in (r for r in found if r[0] == name):
+            blocks.append((fraud, n, [score]))
+            while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+                last, before = blocks.pop(), blocks.pop()
+                blocks.append((before[0] + last[0], before[1] + last[1], before[2] + last[2]))
+        expected = {score: fraud / n for fraud, n, inside in blocks for score in inside}
+        assert {r[1]: r[4] for r in found if r[0] == name} == pytest.approx(expected, abs=1e-9)
+    assert [r[4] for r in found if r[0] == "b"] == [0, 0.5, 0.5, 1]
+    assert IsotonicRegressionModel.load(f"{tmp_path}/curves/1").predict(0.25) == 0.5
+    assert calibrated_scores(table.limit(0), f"{tmp_path}/none").collect() == []
