@@ -46,7 +46,7 @@ from riskwise.plans import training as TR
 from riskwise.sources import sinks as SK
 from riskwise.streaming import enrich as ST
 from riskwise.streaming import profiles as SP
-from riskwise.session import checkpoint_root, new_output_dir, path_exists
+from riskwise.session import checkpoint_root, file_system, new_output_dir, path_exists
 from riskwise.sources import tables as T
 from riskwise.sources.schemas import CARD_FEATURES
 
@@ -775,8 +775,12 @@ def refresh_with_resume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_folder(spark: SparkSession, base: str, name: str) -> str:
-    # the same input folder finds its checkpoint again, so a later call takes up new files only
-    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    # the same input folder finds its checkpoint again, so a later call takes up new files only; a
+    # table that is a single file can't grow but by being replaced, and is then read anew
+    path, files = file_system(spark, T.table_path(base, "fraud_txn"))
+    status = files.getFileStatus(path)
+    version = "" if status.isDirectory() else f":{status.getLen()}:{status.getModificationTime()}"
+    source = hashlib.sha256((base.rstrip("/") + version).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{source}"
 
 
