@@ -87,6 +87,15 @@ class Test:
 Rule = tuple[Test, ...]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
+                    sample: int = 20_000) -> DataFrame:
+    """The documents that ``learn_rules`` learns from with the same ``sample``: no others need
+    statistics beforehand.  At most ``sample`` ids are sent to the executors; no text is shuffled."""
+    known = labels.where(F.col(label).isin(0, 1)).select(key).distinct()
+    ids = docs.select(key).join(known, key).orderBy(F.xxhash64(F.lit(5), key)).limit(sample).distinct()
+    return docs.join(F.broadcast(ids), key, "left_semi")
+
+
 def learn_rules(statistics: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality",
                 sample: int = 20_000, cuts: int = 24, max_tests: int = 3, max_rules: int = 12,
                 precision: float = 0.97, support: int = 8) -> list[Rule]:
