@@ -19,12 +19,15 @@ from riskwise.session import cut_lineage
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject.  The documents are stored beside their
-    statistics, so that the verdict is a filter and no text is shuffled."""
+    """Drop documents that the quality rules reject.  Only the labelled sample is counted before
+    the rules exist; then each document is judged where it is read, so no text is shuffled or
+    stored in between."""
+    labels = read_table(spark, folder, "labels")
+    known = cut_lineage(quality.text_statistics(quality.labelled_sample(docs, labels)), "statistics")
     whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    statistics = cut_lineage(quality.text_statistics(whole, carry="document"), "statistics")
-    rules = quality.learn_rules(statistics.drop("document"), read_table(spark, folder, "labels"))
-    return quality.judge(statistics, rules).where("kept").select("document.*")
+    judged = quality.judge(quality.text_statistics(whole, carry="document"), quality.learn_rules(known, labels))
+    # a filter would be moved below the counts and evaluate them anew for every condition
+    return judged.select(F.explode(F.expr("if(kept, array(document), array())")).alias("document")).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
