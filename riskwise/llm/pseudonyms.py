@@ -23,20 +23,24 @@ DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 #: What is looked for, first match wins.
 PATTERN = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}(?=@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}))
-  | (?P<secret>(?:(?<=token\ =\ ")|(?<=secret\ =\ ")|(?<=api_key\ =\ "))[0-9a-f]{16,128}(?="))
+  | (?i:password|passwd|pwd|secret|token|api_?key)["']?\ {0,3}[=:]\ {0,3}(?P<quote>["'])(?P<secret>[^\s"']{6,128})(?P=quote)
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w/-]))
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?!\w))
-  | (?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?![\w-]))
+  | (?P<card>(?<![\w.+-])(?:\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{4,5}))(?![\w-]))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
+  | (?P<abroad>(?<![\w+])\+[1-9](?:\d{7,14}|\d{0,2}[ -](?:\(0\)\ ?)?\(?\d{1,5}\)?(?:[ -]\d{2,8}){1,5})(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 
 
+#: A secret of hexadecimal digits stays one.
+HEXADECIMAL = re.compile("[0-9a-f]{16,128}")
+
 #: Every match has one of these.  Only text near them is searched with the full pattern:
 #: up to ``BEFORE`` characters ahead of a hint and ``AFTER`` behind the last one.
-HINT = re.compile("[0-9@]")
-BEFORE, AFTER = 66, 150
+HINT = re.compile("[0-9@=:]")
+BEFORE, AFTER = 66, 170
 
 
 def near_hints(text: str) -> Iterator[tuple[int, int]]:
@@ -143,7 +147,14 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     if kind == "email":
         return _mixed(value, key, kind, back) if value.isascii() else None
     if kind == "secret":
-        return _mixed(value, key, kind, back, hexadecimal=True)
+        if not value.isascii():
+            return None
+        if HEXADECIMAL.fullmatch(value):
+            return _mixed(value, key, kind, back, hexadecimal=True)
+        while True:  # walk on until the value can't be taken for a hexadecimal one
+            value = _mixed(value, key, kind, back)
+            if not HEXADECIMAL.fullmatch(value):
+                return value
     if kind == "ip":
         octets = value.split(".")
         if any(int(o) > 255 or o != str(int(o)) for o in octets):
@@ -172,6 +183,13 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
             digits = f"{permute(int(digits), 10 ** 9, key, kind, back):09d}"
             if digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000":
                 return _refill(value, digits)
+    if kind == "abroad":
+        if not 8 <= len(digits) <= 15:
+            return None
+        # the country code stays, or two digits where nothing sets it apart
+        code = re.match(r"\+\d{1,3}(?=\D)(?:\D{1,2}\(0\))?|\+\d\d", value)[0]
+        rest = re.sub(r"\D", "", value[len(code):])
+        return code + _refill(value[len(code):], f"{permute(int(rest), 10 ** len(rest), key, kind, back):0{len(rest)}d}")
     country = re.match(r"\+\d{1,3}(?=\D)", value)
     keep = len(country[0]) if country else 0
     return value[:keep] + _refill(value[keep:], f"{permute(int(digits[-10:]), 10 ** 10, key, kind, back):010d}")
@@ -184,10 +202,11 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]
         pieces = []
         for begin, end in near_hints(text):
             for match in PATTERN.finditer(text, begin, end):
-                new = pseudonym(match.lastgroup, match[0], key, back)
+                kind = "secret" if match["secret"] else match.lastgroup
+                new = pseudonym(kind, match[kind], key, back)
                 if new is not None:
-                    pieces += text[done:match.start()], new
-                    done = match.end()
+                    pieces += text[done:match.start(kind)], new
+                    done = match.end(kind)
                     count += 1
         return ("".join(pieces) + text[done:] if count else text), count
 
@@ -197,9 +216,10 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", back: bool = False) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and their number in ``n_pseudonyms``.
 
-    Replaced are e-mail user names, secrets assigned as hexadecimal text, IPv4
-    addresses, dates from 1900 to 2099, IBANs, card numbers, US social security and
-    phone numbers, if valid: check digits hold, octets and days exist.  Other text
+    Replaced are e-mail user names, quoted passwords, tokens and keys, IPv4 addresses,
+    dates from 1900 to 2099, IBANs, card numbers in the groups that cards print, US social
+    security numbers, and phone numbers in the US form or with a country code, if valid:
+    check digits hold, octets and days exist.  Other text
     stays byte for byte.  A null text stays null.  With ``back`` and the same key the
     original texts return.  An ``n_pseudonyms`` column in the input is replaced."""
     docs = docs.drop("n_pseudonyms")

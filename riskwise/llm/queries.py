@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +94,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest(read_table(spark, folder, "embeddings"), "id % 100 = 0")
 
 
-def pseudonymised(spark: SparkSession, folder: str, key: bytes = b"replace by a secret of your own") -> DataFrame:
+def pseudonymised(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by keyed pseudonyms of the same format.
 
-    Rows are whole documents with ``n_pseudonyms``.  Pass a secret ``key``: whoever has
-    it can turn the pseudonyms back."""
+    Rows are whole documents with ``n_pseudonyms``.  The setting ``riskwise.pseudonymKey`` holds
+    the key: whoever has it can turn the pseudonyms back, and runs with the same key agree.
+    Without the setting a random key is drawn and forgotten, so nobody can."""
+    secret = spark.conf.get("riskwise.pseudonymKey", None)
+    key = hashlib.blake2b(secret.encode(), digest_size=32).digest() if secret else secrets.token_bytes(32)
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
 
 
