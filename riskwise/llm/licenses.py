@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskwise.llm.tables import join_by_key
+from riskwise.llm.tables import inner_join_hot, join_by_key
 from riskwise.session import cut_lineage
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -133,7 +133,8 @@ def statements(files: DataFrame, path: str = "path", text: str = "text") -> Data
 def match_templates(found: DataFrame, threshold: float = 0.7,
                     templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """``terms``, ``license`` and ``similarity`` of the most similar template, for each distinct
-    array of terms that reaches the threshold; ties go to the smaller licence id.
+    array of terms that reaches the threshold, and ``files``, the number of rows that have it; ties
+    go to the smaller licence id.
 
     A term weighs more the fewer templates hold it, and most if none does.  The table of
     template terms is as long as the list of templates makes it, so it is broadcast."""
@@ -150,18 +151,19 @@ def match_templates(found: DataFrame, threshold: float = 0.7,
         "term string, square double, held array<int>")
     # a piece of more terms than this is too long to be similar to any template
     longest = int(max(norms) / threshold ** 2 / min(weights.values())) + 1
-    terms = (found.select("terms").where(F.size("terms") <= longest).distinct()
-             .select("terms", F.explode("terms").alias("term")).join(F.broadcast(table), "term"))
-    sums = terms.groupBy("terms").agg(
+    terms = (found.select("terms").where(F.size("terms") <= longest)
+             .groupBy("terms").agg(F.count("*").alias("files"))
+             .select("terms", "files", F.explode("terms").alias("term")).join(F.broadcast(table), "term"))
+    sums = terms.groupBy("terms", "files").agg(
         F.count("*").alias("n"), F.sum("square").alias("square"),
         *[F.sum(F.when(F.array_contains("held", i), F.col("square")).otherwise(0.0)).alias(f"dot{i}")
           for i in range(len(known))])
     length = sums.withColumn("norm", F.expr(f"square + (size(terms) - n) * {square(0)!r}D"))
     scores = F.array(*[F.struct((-F.round(F.col(f"dot{i}") / F.sqrt(F.col("norm") * norms[i]), 9)).alias("minus"),
                                 F.lit(name).alias("license")) for i, (name, _) in enumerate(known)])
-    best = length.select("terms", F.array_min(scores).alias("b"))
+    best = length.select("terms", "files", F.array_min(scores).alias("b"))
     return (best.where(-F.col("b.minus") >= threshold)
-            .select("terms", "b.license", (-F.col("b.minus")).alias("similarity")))
+            .select("terms", "files", "b.license", (-F.col("b.minus")).alias("similarity")))
 
 
 def scan_licenses(files: DataFrame, threshold: float = 0.7, path: str = "path", text: str = "text",
@@ -176,7 +178,8 @@ def scan_licenses(files: DataFrame, threshold: float = 0.7, path: str = "path",
     new = ("license", "similarity", "license_from", "origin")
     plain = files.drop(*new)
     found = cut_lineage(statements(plain.where(F.col(path).isNotNull()), path, text), "found")
-    matched = found.join(match_templates(found, threshold, templates), "terms")
+    known = cut_lineage(match_templates(found, threshold, templates), "matched")
+    matched = inner_join_hot(found, known, "terms", "files")
     own = cut_lineage(matched.groupBy("path").agg(F.min(F.struct(
         (F.col("license") == RESERVED).alias("last"), (-F.col("similarity")).alias("minus"), "license")).alias("b"))
         .select("path", F.col("b.license").alias("_license"), (-F.col("b.minus")).alias("_similarity")), "own")
