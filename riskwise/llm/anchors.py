@@ -91,12 +91,27 @@ def covers_of(rows: dict, length: int) -> dict:
     return {"doc": rows["doc"], "start": rows["start"], "length": rows["count"].astype("<i8") + length - 1}
 
 
-def gather(docs: DataFrame, units: Callable, length: int, gram: int, across_documents: bool) -> DataFrame:
-    """Rows of packed stretches by ``part`` of the anchors' hashes.  Of equal stretches in
+def part_count(docs: DataFrame, text: str, bytes_each: int = 64_000_000) -> int:
+    """How many groups the anchors of all texts are divided into.  A group is held in memory, and
+    its anchors take about as much as the text they come from, so the number grows with the texts."""
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(4 * shuffle_width(docs.sparkSession), -(-total // bytes_each))
+
+
+def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with the places that have it, in their order."""
+    order = np.argsort(part, kind="stable")
+    numbers, first = np.unique(part[order], return_index=True)
+    for number, begin, end in zip(numbers.tolist(), first, [*first[1:], len(order)]):
+        yield number, order[begin:end]
+
+
+def gather(docs: DataFrame, units: Callable, length: int, gram: int, across_documents: bool,
+           parts: int) -> DataFrame:
+    """Rows of packed stretches by ``part`` of the anchors' hashes, one of ``parts``.  Of equal stretches in
     one block only the first is sent on; the others are already known to be covered,
     and travel in the ``cover_`` columns.  So an anchor that is frequent everywhere
     reaches its task once for each block at most."""
-    parts = 4 * shuffle_width(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
@@ -105,13 +120,10 @@ def gather(docs: DataFrame, units: Callable, length: int, gram: int, across_docu
                                        across_documents)
             covers = covers_of(pick(rows, late), length)
             rows = pick(rows, ~late)
-            part = (rows["gram"] % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
             out = []
-            for number in np.unique(part):
-                chosen = pack(pick(rows, order[bounds[number]:bounds[number + 1]]), STRETCH)
-                out.append({"part": int(number), **chosen, **{f"cover_{name}": b"" for name in COVER}})
+            for number, chosen_rows in by_part((rows["gram"] % np.uint64(parts)).astype(np.int64)):
+                chosen = pack(pick(rows, chosen_rows), STRETCH)
+                out.append({"part": number, **chosen, **{f"cover_{name}": b"" for name in COVER}})
             if len(covers["doc"]):
                 spread = int(covers["doc"][0]) % parts
                 out.append({"part": spread, **{name: b"" for name in STRETCH},

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskwise.llm import anchors
 from riskwise.llm.sequences import SpanHasher, Words, mix
-from riskwise.llm.tables import shuffle_width, text_blocks
+from riskwise.llm.tables import text_blocks
 
 MARKS = "doc long, start long, length long, open boolean"
 
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
     words kept are joined by single spaces.  A null text has no words.  Keys must be
     unique integers."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    parts = 4 * shuffle_width(docs.sparkSession)
+    parts = anchors.part_count(texts, "text")
 
     def settle(table: pa.Table) -> pa.Table:
         blocks = [np.frombuffer(value, dtype="<u8") for value in table["gram"].to_pylist()]
@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
         later = anchors.covers_of(anchors.pick(rows, ~late & shared[group] if len(new) else late), window)
         return _marks([ready, found], [later])
 
-    marks = (anchors.gather(texts, _units, window, window // 2, across_documents=True)
+    marks = (anchors.gather(texts, _units, window, window // 2, across_documents=True, parts=parts)
              .groupBy("part").applyInArrow(settle, MARKS))
     closed = marks.where("not open").drop("open")
 
@@ -94,13 +94,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, key: str = "doc_
                     np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
                 doc = np.repeat([i for i, _, _ in found], count)
                 value = hashes[start + np.repeat([at for _, at, _ in found], count)]
-                part = (value % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(parts + 1))
                 yield pa.RecordBatch.from_pylist(
-                    [{"part": int(p), "window": value[rows].tobytes(), "doc": doc[rows].astype("<i8").tobytes(),
+                    [{"part": p, "window": value[rows].tobytes(), "doc": doc[rows].astype("<i8").tobytes(),
                       "start": start[rows].astype("<i8").tobytes()}
-                     for p in np.unique(part) for rows in [order[bounds[p]:bounds[p + 1]]]],
+                     for p, rows in anchors.by_part((value % np.uint64(parts)).astype(np.int64))],
                     schema=pa.schema([("part", pa.int32()), ("window", pa.binary()), ("doc", pa.binary()),
                                       ("start", pa.binary())]))
 

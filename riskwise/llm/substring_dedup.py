@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskwise.llm import anchors
 from riskwise.llm.sequences import BYTE_VALUES, SpanHasher
-from riskwise.llm.tables import shuffle_width, text_blocks
+from riskwise.llm.tables import text_blocks
 
 #: Surroundings of one anchor above this number are dealt out window by window.
 CROWD = 5_000
@@ -66,7 +66,7 @@ def maximal_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     anchor sees comes out as a chain of overlapping ones.  The earlier place is null
     where whole surroundings were equal and only one of them was compared further."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    parts = 4 * shuffle_width(docs.sparkSession)
+    parts = anchors.part_count(texts, "text")
     gram = 36 * length // 100
 
     def units(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def maximal_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
         crowded = np.r_[np.zeros(done, dtype=bool), sizes[group][shared] > CROWD if len(group) else []].astype(bool)
         return pa.table({**columns, "gram": grams, "crowded": crowded, "open": np.arange(len(grams)) >= done})
 
-    marks = (anchors.gather(texts, units, length, gram, across_documents=False).groupBy("part")
+    marks = (anchors.gather(texts, units, length, gram, across_documents=False, parts=parts).groupBy("part")
              .applyInArrow(settle, "doc long, start long, length long, gram long, crowded boolean, open boolean"))
 
     surroundings_schema = pa.schema([("part", pa.int32()), ("gram", pa.int64()), ("doc", pa.int64()),

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from riskwise.llm import (bpe, licenses, line_dedup, mixing, near_dups, passage_dedup, pseudonyms,
+from riskwise.llm import (anchors, bpe, licenses, line_dedup, mixing, near_dups, passage_dedup, pseudonyms,
                           quality, substring_dedup, vector_search)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +97,14 @@ def test_repeated_passages(docs, empty):
     assert passage_dedup.remove_repeated_passages(empty).collect() == []
 
 
+def test_groups_of_anchors_grow_with_the_texts(docs, empty, monkeypatch):
+    many = anchors.part_count(docs, "text", bytes_each=20)
+    assert many > 1000 and anchors.part_count(docs, "text") == anchors.part_count(empty, "text") < 1000
+    few = [sorted(map(str, f(docs).collect())) for f in (passage_dedup.remove_repeated_passages, substring_dedup.remove_repeated_bytes)]
+    monkeypatch.setattr(anchors, "part_count", lambda *_: many)
+    assert few == [sorted(map(str, f(docs).collect())) for f in (passage_dedup.remove_repeated_passages, substring_dedup.remove_repeated_bytes)]
+
+
 def test_count_min_never_counts_too_little():
     keys = np.random.default_rng(0).integers(0, 500, 5000).astype(np.uint64)
     left, right = passage_dedup.CountMin(256), passage_dedup.CountMin(256)
