@@ -17,6 +17,7 @@ from riskwise.operators import reports as R
 from riskwise.operators import sampling as S
 from riskwise.operators.cleaning import coerce_types, fit_medians, fit_modes
 from riskwise.operators.geo import attach_country
+from riskwise.operators.monitoring import monitor_models
 from riskwise.operators.user_features import user_features
 
 
@@ -148,6 +149,13 @@ def test_average_precision_step_sum(spark):
     assert ap == pytest.approx(0.8333333333333333)
 
 
+def test_a_month_without_fraud_has_no_average_precision(spark):
+    rows = [("m", "2024-01", 1, 0.1), ("m", "2024-01", 0, 0.2), ("m", "2024-02", 0, 0.2), ("m", "2024-02", 0, 0.3)]
+    found = monitor_models(spark.createDataFrame(rows, "model_name string, month string, label int, score double"))
+    assert sorted((r.month, r.fraud_rows, r.average_precision, r.score_shift) for r in found.collect()) == [
+        ("2024-01", 1, 0.5, 0.0), ("2024-02", 0, None, 0.5)]
+
+
 def test_balanced_explain_sample_takes_fraud_first(spark):
     rows = [(i, 1) for i in range(3)] + [(100 + i, 0) for i in range(100)]
     df = spark.createDataFrame(rows, "txn_id long, class int")
