@@ -32,12 +32,16 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def purchase_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def purchase_stream(spark: SparkSession, path: str, bytes_per_trigger: int = 2 ** 30) -> DataFrame:
     """Purchases arriving as Parquet files under the folder ``path``, oldest
     first.  A single-file table is watched through its folder with a file-name
-    filter."""
+    filter.
+
+    A micro-batch takes all waiting files up to ``bytes_per_trigger``.  Each one
+    commits the whole state store and sends out the IP lookup again, so their number
+    must follow the amount of data, not the number of files."""
     reader = (spark.readStream.schema(PURCHASE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxBytesPerTrigger", bytes_per_trigger)
               .option("latestFirst", False))
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

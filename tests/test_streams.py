@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from riskwise import jobs
+from riskwise.streaming import profiles
 
 
 def test_a_replaced_file_is_read_anew(spark, sf0001, tmp_path):
@@ -24,3 +25,10 @@ def test_arriving_purchases_are_scored_once(spark, sf0001):
     known = {r.txn_id for r in spark.read.parquet(f"{sf0001}/fraud_txn.parquet").select("txn_id").collect()}
     assert {r.txn_id for r in scored} == known and len(scored) == len(known)
     assert all(0 <= r.score <= 1 for r in scored)
+
+
+def test_waiting_files_share_a_batch(spark, sf0001, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "profiles")
+    spark.read.parquet(f"{sf0001}/fraud_txn.parquet").repartition(5).write.parquet(source)
+    profiles.start_profiles(spark, source, table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(table).select("batch").distinct().count() == 1
