@@ -7,7 +7,8 @@ import shutil
 import pyarrow.parquet as pq
 
 from riskwise import jobs
-from riskwise.streaming import profiles
+from riskwise.sources import tables as T
+from riskwise.streaming import enrich, profiles
 
 
 def test_a_replaced_file_is_read_anew(spark, sf0001, tmp_path):
@@ -32,3 +33,12 @@ def test_waiting_files_share_a_batch(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/fraud_txn.parquet").repartition(5).write.parquet(source)
     profiles.start_profiles(spark, source, table, str(tmp_path / "checkpoint")).awaitTermination()
     assert spark.read.parquet(table).select("batch").distinct().count() == 1
+
+
+def test_enrichment_takes_waiting_files_at_once(spark, sf0001, tmp_path):
+    shutil.copy(f"{sf0001}/ip_country.parquet", tmp_path)
+    spark.read.parquet(f"{sf0001}/fraud_txn.parquet").repartition(4).write.parquet(str(tmp_path / "fraud_txn.parquet"))
+    query = enrich.start_enrichment(spark, str(tmp_path / "fraud_txn.parquet"), T.ip_ranges(spark, str(tmp_path)),
+                                    str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
