@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskwise import jobs
-from riskwise.operators import encoding, neighbors, quantiles, topk
+from riskwise.operators import encoding, models, neighbors, quantiles, topk
 from riskwise.plans import training
+from riskwise.operators.cleaning import fit_medians
 from riskwise.operators.resampling import smote
 from riskwise.session import new_output_dir
 from riskwise.sources import sinks
@@ -83,6 +84,32 @@ def test_medians_are_exact_however_many_values(spark, monkeypatch):
     assert quantiles.exact_medians(table.limit(0), ["even"]) == {"even": None}
 
 
+def test_medians_are_found_from_a_wrong_start(spark, monkeypatch):
+    table = spark.range(5001).selectExpr("double(id) AS a", "double(id % 7) AS b", "double(id) AS c", "double(id % 2) AS d")
+    starts = {"a": (10.0, 20.0), "b": (6.0, 6.0), "c": (2400.0, 2600.0), "d": (1.0, 1.0)}
+    monkeypatch.setattr(quantiles, "_first_ranges", lambda *_: dict(starts))
+    assert quantiles.exact_medians(table, list("abcd")) == {"a": 2500.0, "b": 3.0, "c": 2500.0, "d": 0.0}
+    monkeypatch.undo()
+    monkeypatch.setattr(quantiles, "FIRST_LOOK_ROWS", 500)
+    assert quantiles.exact_medians(table, list("abcd")) == {"a": 2500.0, "b": 3.0, "c": 2500.0, "d": 0.0}
+
+
+def test_both_models_share_one_fit_of_the_medians(spark, monkeypatch):
+    fits = []
+
+    def counted(rows, columns):
+        fits.append(columns)
+        return fit_medians(rows, columns)
+
+    monkeypatch.setattr(training, "fit_medians", counted)
+    monkeypatch.setattr(models, "fit_medians", counted)
+    monkeypatch.setattr(models, "FOREST_TREES", 2)
+    rows = spark.range(400).selectExpr("id AS txn_id", "int(id % 4 = 0) AS class", "double(id % 4 + id % 3) AS a",
+                                       "double(id % 11) AS b")
+    found = training.train_and_select(spark, rows).results.collect()
+    assert len(found) == 2 and fits == [["a", "b"]]
+
+
 def test_top_rows_of_more_than_a_thousand_groups(spark):
     rows = spark.range(6000).selectExpr("id % 1200 AS g", "id AS v")
     top = topk.top_k_per_group(rows, "g", [F.desc("v")], 2).collect()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskwise import jobs
-from riskwise.operators import components, encoding, metrics, neighbors, reports, resampling
+from riskwise.operators import components, encoding, logistic, metrics, neighbors, reports, resampling
 from riskwise.operators.logistic import fit_logistic
 
 
@@ -87,6 +87,15 @@ def test_logistic_regression_reaches_the_optimum(spark):
     assert all(map(math.isfinite, fit_logistic(apart, ["a"], "y", "w")[0]))
 
 
+def test_logistic_regression_ends_at_the_same_optimum_from_a_start_on_some_rows(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("randn(1) AS a", "1000 * randn(2) AS b", "rand(3) AS r", "1D AS w").selectExpr(
+        "a", "b", "int(r < 1 / (1 + exp(1 - 2 * a))) AS y", "w").cache()
+    whole, intercept = fit_logistic(rows, ["a", "b"], "y", "w")
+    monkeypatch.setattr(logistic, "START_ROWS", 400)
+    started, other = fit_logistic(rows, ["a", "b"], "y", "w")
+    assert np.allclose([*started, other], [*whole, intercept], rtol=1e-3, atol=1e-6)
+
+
 def test_card_models_find_fraud(spark, sf001):
     scored = jobs.score_rows(spark, sf001)
     share = scored.agg(F.avg("label")).first()[0]
