@@ -178,6 +178,19 @@ def test_velocity_counts_ties_and_both_ends(spark):
     assert [found[i].address_purchases_24h for i in range(1, 6)] == [1, None, None, 2, None]
 
 
+def test_velocity_deals_out_each_purchase_once_for_each_line(spark):
+    from riskwise.operators.velocity import recent_velocity
+    # one account with many purchases between accounts with few
+    table = spark.range(600).selectExpr(
+        "id AS txn_id", "if(id % 2 = 0, 500, id) AS user_id", "1D AS purchase_value", "'d' AS device_id",
+        "'1.2.3.4' AS ip_address", "timestamp_ntz'2024-03-10 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS purchase_time")
+    found = recent_velocity(table)
+    assert "inline(" not in found._jdf.queryExecution().toString()
+    rows = {r.txn_id: r for r in found.collect()}
+    assert all(rows[i].account_purchases_1h == (min(i // 2 + 1, 31) if i % 2 == 0 else 1) for i in range(600))
+    assert all(rows[i].device_purchases_1h == min(i + 1, 61) for i in range(600))
+
+
 def test_calibration_is_the_closest_rising_function(spark, tmp_path):
     from pyspark.ml.regression import IsotonicRegressionModel
     from riskwise.operators.calibration import calibrated_scores
