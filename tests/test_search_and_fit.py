@@ -156,6 +156,19 @@ def test_stored_training_set(spark, sf0001):
         "train", 1] + counts["test", 0] + counts["test", 1]
 
 
+def test_types_for_encoding_do_not_count_columns_with_many_values(spark, monkeypatch):
+    from riskwise.operators import encoding
+    table = spark.range(5000).selectExpr(
+        "id AS txn_id", "cast(id AS string) AS many_text", "id / 7 AS many_numbers", "id % 101 AS age", "id % 10 AS ten",
+        "id % 11 AS eleven", "cast(id % 100 AS string) AS text_100", "cast(id % 101 AS string) AS text_101",
+        "cast(NULL AS double) AS nothing")
+    expected = {r.column: r.feature_type for r in encoding.feature_typing(table).collect()}
+    counted, typing = [], encoding.feature_typing
+    monkeypatch.setattr(encoding, "feature_typing", lambda df, skip: counted.extend(df.columns) or typing(df, skip))
+    assert {r.column: r.feature_type for r in encoding.feature_types(table).collect()} == expected
+    assert "text_101" in counted and not {"many_text", "many_numbers"} & set(counted)
+
+
 def test_velocity_of_a_hot_account_is_summed_in_slices(spark, sf0001, same_rows):
     whole = jobs.recent_velocity(spark, sf0001).collect()
     spark.conf.set("riskwise.rowsPerTask", "50")
