@@ -257,6 +257,29 @@ def test_deep_paths_match_brute_force():
         assert base + found.sum() == pytest.approx(_brute_tree_value(nodes, 0, row, set(range(11))), abs=1e-12)
 
 
+def test_looked_up_explanations_equal_walked_ones(monkeypatch):
+    draw = np.random.default_rng(5)
+
+    def grown(depth):
+        if not depth or draw.random() < 0.1:
+            return SH.Node(draw.random())
+        share = draw.uniform(0.1, 0.9)
+        return SH.Node(0.0, int(draw.integers(12)), draw.normal(), (grown(depth - 1), grown(depth - 1)), (share, 1 - share))
+
+    trees = [grown(depth) for depth in (0, 1, 3, 8, 8)]
+    x = draw.normal(size=(300, 12))
+    x[::9, 4] = np.nan
+    with monkeypatch.context() as patched:
+        patched.setattr(SH, "TABLE_BITS", -1)
+        walked, base = SH.forest_explainer(trees, 12)(x)
+        # tables only: nothing is walked any more
+        patched.setattr(SH, "TABLE_BITS", 9)
+        patched.delattr(SH, "_walk")
+        found, same = SH.forest_explainer(trees, 12)(x)
+    assert same == base
+    assert np.abs(found - walked).max() < 1e-12
+
+
 def test_median_paths_agree(spark):
     from riskwise.operators.quantiles import exact_medians
     df = _skewed(spark).withColumn("w", F.col("v") * 2 + F.col("g"))
