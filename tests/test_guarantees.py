@@ -149,3 +149,16 @@ def test_models_are_trained_again_when_the_cards_change(spark, sf0001):
     cards.withColumn("V1", -F.col("V1")).write.mode("append").parquet(f"{folder}/card_txn.parquet")
     after = {r.feature: r.coefficient for r in jobs.train_logistic(spark, folder).collect()}
     assert before != after
+
+
+def test_reloaded_models_score_once(spark, monkeypatch):
+    model = models.FraudModel(models.LOGISTIC, ["a"], {"a": 1.0}, coefficients=[0.5], intercept=-1.0)
+    folder = new_output_dir(spark, "selection")
+    model.save(f"{folder}/model")
+    spark.range(20).selectExpr("id AS txn_id", "if(id % 3 = 0, null, double(id)) AS a").write.parquet(f"{folder}/test")
+    selection = training.Selection(None, model, f"{folder}/model", f"{folder}/test")
+    monkeypatch.setattr(jobs, "_select_model", lambda *_: selection)
+    scored = jobs.model_save_load(spark, folder)
+    assert scored.count() == 20
+    # the result is read from stored scores, not worked out again from the features
+    assert not any(f"{folder}/test" in name.replace("file://", "") for name in scored.inputFiles())
